@@ -12,13 +12,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlens.schemas import CATEGORICAL_FEATURES, ENCODED_COLUMNS, NUMERIC_FEATURES
 
 
+CATEGORY_PREFIX = "="
+
+
 def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column_name, category) rows, one per input row and column."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category"))
@@ -99,13 +102,19 @@ def fit_feature_pipeline(df: DataFrame, index: CategoryIndex,
     out of the vector.
     """
     used = [c for c in cols if index.slots(c) > 0]
+    cat_cols = [f"{c}__cat" for c in used]
     idx_cols = [f"{c}__idx" for c in used]
     vec_cols = [f"{c}__vec" for c in used]
     stages = []
     if used:
-        stages.append(StringIndexerModel.from_arrays_of_labels(
-            [index.labels[c] for c in used], inputCols=used, outputCols=idx_cols,
-            handleInvalid="error"))
+        # The encoder names its slots after the categories and rejects an empty
+        # name, so categories are indexed with a one-character prefix; the
+        # prefix changes neither the order nor the slots.
+        prefixed = ", ".join(f"concat('{CATEGORY_PREFIX}', `{c}`) AS `{p}`" for c, p in zip(used, cat_cols))
+        stages.append(SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"))
+        stages += [StringIndexerModel.from_labels(
+            [CATEGORY_PREFIX + v for v in index.labels[c]], inputCol=cat, outputCol=idx,
+            handleInvalid="error") for c, cat, idx in zip(used, cat_cols, idx_cols)]
         stages.append(OneHotEncoder(inputCols=idx_cols, outputCols=vec_cols, dropLast=True))
     stages.append(VectorAssembler(inputCols=[*NUMERIC_FEATURES, *vec_cols], outputCol=output,
                                   handleInvalid="error"))
