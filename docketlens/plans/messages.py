@@ -13,7 +13,9 @@ from docketlens.operators.stream_scoring import score_messages, unseen_categorie
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
 from docketlens.schemas import MESSAGE_FIELDS, SERVING_COLUMNS
 from docketlens.sources.tables import materialize, new_work_dir, read_table
-from docketlens.streaming.case_stream import CaseStreamJob, message_files_stream, run_to_end
+from docketlens.streaming.case_stream import (
+    CaseStreamJob, message_files_stream, preview_batches, run_to_end,
+)
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +133,11 @@ def stream_batch_score_agreement(spark: SparkSession, data_dir: str) -> DataFram
     return (batch.join(stream, "case_id", "left")
             .withColumn("agree", F.coalesce(F.abs(F.col("batch_risk") - F.col("stream_risk")) <= 1e-9,
                                             F.lit(False))))
+
+
+def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first decoded messages of each micro-batch while the stream job runs."""
+    root = new_work_dir(spark, "preview")
+    stream = message_files_stream(spark, data_dir, file_glob="case_messages.parquet")
+    preview_batches(stream, f"{root}/preview", f"{root}/_checkpoint", n)
+    return spark.read.parquet(f"{root}/preview")

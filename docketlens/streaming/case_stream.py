@@ -122,3 +122,24 @@ def run_to_end(job: CaseStreamJob, stream: DataFrame, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def preview_batches(stream: DataFrame, out_dir: str, checkpoint: str, n: int = 10) -> None:
+    """Keep the first ``n`` decoded messages (by partition and offset) of each micro-batch.
+
+    The preview of batch ``k`` is written to ``out_dir/batch_id=k``; it is the
+    stream job's console preview kept as a table so it can be read later.
+    """
+    from pyspark.sql import Window
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        classified = classify(batch).filter(F.col("status") == VALID)
+        order = Window.orderBy("kafka_partition", "kafka_offset")
+        first = (classified.select(*TOPIC_ID, *MESSAGE_FIELDS)
+                 .orderBy("kafka_partition", "kafka_offset").limit(n)
+                 .withColumn("row_in_batch", F.row_number().over(order)))
+        first.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    query = (stream.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
