@@ -163,3 +163,22 @@ def broadcast_if_small(df: DataFrame, known_rows: int, limit: int = BROADCAST_RO
     still switch it at run time from measured sizes).
     """
     return F.broadcast(df) if known_rows <= limit else df
+
+
+def with_one_hot(df: DataFrame, index: CategoryIndex, cols: list[str] = ENCODED_COLUMNS) -> DataFrame:
+    """Add a ``<col>_onehot`` vector for each encoded column (k - 1 slots, last category all zeros).
+
+    A column with a single category has no slot and gets no vector.
+    """
+    used = [c for c in cols if index.slots(c) > 0]
+    if not used:
+        return df
+    prefixed = ", ".join(f"concat('{CATEGORY_PREFIX}', `{c}`) AS `{c}__cat`" for c in used)
+    stages = [SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__")]
+    stages += [StringIndexerModel.from_labels([CATEGORY_PREFIX + v for v in index.labels[c]],
+                                              inputCol=f"{c}__cat", outputCol=f"{c}__idx",
+                                              handleInvalid="error") for c in used]
+    stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in used],
+                                outputCols=[f"{c}_onehot" for c in used], dropLast=True))
+    encoded = Pipeline(stages=stages).fit(df).transform(df)
+    return encoded.drop(*[f"{c}__cat" for c in used], *[f"{c}__idx" for c in used])

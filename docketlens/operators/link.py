@@ -22,14 +22,14 @@ def link_records(initiation: DataFrame, disposition: DataFrame, sentencing: Data
     """Inner-join the three sources on the key, each non-key column from its owning source.
 
     Every combination of matching rows is kept, so repeated keys multiply,
-    and a null key part never matches.  Both joins use the same key, so the
-    second join reuses the partitioning of the first and only the sources
-    are shuffled.  Each source is projected to its owned columns before the
-    join, which prunes the Parquet scans.
+    and a null key part never matches.  Each source is projected to its owned
+    columns (pruning the Parquet scans) and hash-partitioned on the key: that
+    is the exchange a sort-merge join needs anyway, both joins reuse it, and
+    it spreads the work of sources stored as few large files over all tasks.
     """
-    init = initiation.select(*keys, *INITIATION_OWNED)
-    disp = disposition.select(*keys, *DISPOSITION_OWNED)
-    sent = sentencing.select(*keys, *SENTENCING_OWNED)
+    init = initiation.select(*keys, *INITIATION_OWNED).repartition(*keys)
+    disp = disposition.select(*keys, *DISPOSITION_OWNED).repartition(*keys)
+    sent = sentencing.select(*keys, *SENTENCING_OWNED).repartition(*keys)
     return (init.join(disp, keys, "inner")
             .join(sent, keys, "inner")
             .select(*LINKED_COLUMNS))

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.operators import clean as cleaning
-from docketlens.operators.features import CategoryIndex, category_index_table
+from docketlens.operators.features import CategoryIndex, category_index_table, with_one_hot
 from docketlens.operators.link import link_records
 from docketlens.operators.models import RiskBundle, train_bundle
-from docketlens.sources.tables import materialize, new_work_dir, read_table
+from docketlens.schemas import LINKED_COLUMNS
+from docketlens.sources.tables import log, materialize, new_work_dir, read_table
 
 DEFAULT_CUTOFF = "2021-12-31"
 
@@ -64,8 +65,10 @@ class CourtRun:
 
     @cached_property
     def linked(self) -> DataFrame:
-        """The joined table, written to the work folder and read back."""
-        return materialize(self.linked_plan, f"{self.work_dir}/linked")
+        """The joined table, written to the work folder and read back; row counts are logged."""
+        for name, df in self.sources.items():
+            log.info("%s: %d rows", name, df.count())
+        return materialize(self.linked_plan, f"{self.work_dir}/linked", label="linked charge rows")
 
     @cached_property
     def cleaned(self) -> cleaning.CleanTables:
@@ -73,8 +76,15 @@ class CourtRun:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The clean table, written to the work folder and read back."""
-        return materialize(self.cleaned.clean, f"{self.work_dir}/clean")
+        """The clean table, written to the work folder with the one-hot vectors of the encoded
+        columns and the fill medians beside it; read back without the vectors."""
+        encoded = with_one_hot(self.cleaned.clean, self.category_index)
+        written = materialize(encoded, f"{self.work_dir}/clean", label="clean cases")
+        medians = self.medians
+        (self.spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
+                                    ", ".join(f"{c} double" for c in cleaning.MEDIAN_COLUMNS))
+         .write.mode("overwrite").parquet(f"{self.work_dir}/fill_medians"))
+        return written.select(*LINKED_COLUMNS, "nth_percentile")
 
     @property
     def medians(self) -> dict[str, float]:

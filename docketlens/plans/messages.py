@@ -13,8 +13,9 @@ from docketlens.operators.stream_scoring import score_messages, unseen_categorie
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
 from docketlens.schemas import MESSAGE_FIELDS, SERVING_COLUMNS
 from docketlens.sources.tables import materialize, new_work_dir, read_table
+from docketlens.functions.scoring import score_text
 from docketlens.streaming.case_stream import (
-    CaseStreamJob, message_files_stream, preview_batches, run_to_end,
+    PLACEHOLDER_DATE, CaseStreamJob, message_files_stream, preview_batches, run_to_end,
 )
 
 
@@ -85,9 +86,15 @@ def _scoring_job(spark: SparkSession, bundle_path: str) -> CaseStreamJob:
     bundle = RiskBundle.load(spark, bundle_path)
 
     def to_rows(valid: DataFrame) -> DataFrame:
-        scored = score_messages(valid, bundle)
-        return scored.select("kafka_partition", "kafka_offset", "kafka_timestamp", "case_id",
-                             "risk", "predicted_risk_percentile", "flagged")
+        cells = valid.withColumns({"_category_cell": F.col("offense_category"),
+                                   "_title_cell": F.col("disposition_charged_offense_title")})
+        scored = score_messages(cells, bundle)
+        return scored.select(
+            "kafka_partition", "kafka_offset", "kafka_timestamp", "case_id", "risk",
+            F.col("predicted_risk_percentile").alias("score"), "flagged",
+            F.col("_category_cell").alias("offense_category"), F.col("_title_cell").alias("offense_title"),
+            F.lit(PLACEHOLDER_DATE).alias("received_date"), "judge",
+            score_text(F.col("predicted_risk_percentile")).alias("predicted_risk_percentile"))
 
     return CaseStreamJob(new_work_dir(spark, "scoring-stream"), to_rows)
 
@@ -97,8 +104,9 @@ def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     run = CourtRun(spark, data_dir)
     run.bundle
     job = _run_stream(spark, data_dir, _scoring_job(spark, f"{run.work_dir}/bundle"))
-    rows = job.latest_rows(["risk", "predicted_risk_percentile", "flagged"])
-    return rows.select("case_id", "kafka_offset", "risk", "predicted_risk_percentile", "flagged")
+    rows = job.latest_rows(["risk", "score", "flagged"])
+    return rows.select("case_id", "kafka_offset", "risk", F.col("score").alias("predicted_risk_percentile"),
+                       "flagged")
 
 
 def stream_latest_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,22 @@ def full_batch_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     publish_version(serving_rows(view), table)
     stage_count_table(run, cutoff)
     return read_current(spark, table).drop("bucket")
+
+
+def risk_by_offense_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offense category: clean cases, lengthy-sentence label rate, mean fitted risk and the
+    share of cases in the 'very high' band under the fitted risk moments.
+
+    Shows which kinds of cases the model flags, next to how often their
+    predicted sentence exceeded the peer-group threshold.
+    """
+    run = CourtRun(spark, data_dir)
+    m = run.bundle.moments
+    score = risk_score(normal_percentile(F.col("risk"), m["mean_risk"], m["stddev_risk"]))
+    risks = _risks(run)
+    cases = run.clean.select("case_id", "offense_category")
+    return (cases.join(risks, "case_id")
+            .groupBy("offense_category")
+            .agg(F.count(F.lit(1)).alias("n_cases"), F.avg("label").alias("label_rate"),
+                 F.avg("risk").alias("mean_risk"),
+                 F.avg((risk_band(score) == "very high").cast("double")).alias("very_high_share")))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("docketlens")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
@@ -17,15 +22,18 @@ def work_root(spark: SparkSession) -> str:
 
     Intermediate tables, models and stream checkpoints go below it so that
     they survive the loss of an executor.  The setting is read from the
-    session; a job never falls back to a machine-local folder.
+    session.  Only a local-mode session without the setting gets a fresh
+    scratch folder of its own (there every task shares the machine); on a
+    cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for "
-            "intermediate tables, models and stream checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder for "
+                "intermediate tables, models and stream checkpoints")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -34,14 +42,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                label: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing it, and read it back.
 
     Writing to the shared folder cuts the lineage, so later stages neither
-    recompute the input nor depend on executors that may be lost.
+    recompute the input nor depend on executors that may be lost.  With a
+    ``label`` the written row count is reported in the log; counting a
+    just-written Parquet table reads only the file footers.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    if label:
+        log.info("%s: %d rows written to %s", label, written.count(), path)
+    return written
