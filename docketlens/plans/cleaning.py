@@ -21,10 +21,10 @@ from docketlens.schemas import CHARGE_KEY, INITIATION_FIELDS, PEER_GROUP
 def link_charge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined charge table: written to the work folder, then returned.
 
-    Prints nothing; row counts of each source and of the join are in
-    ``stage_counts``.
+    Row counts of each source and of the join are logged; ``stage_counts``
+    returns them as a table.
     """
-    return CourtRun(spark, data_dir).linked
+    return CourtRun(spark, data_dir, report=True).linked
 
 
 def clean_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def clean_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Writing it also writes the category indexes beside it; the fill medians
     travel with the saved model bundle.
     """
-    run = CourtRun(spark, data_dir)
+    run = CourtRun(spark, data_dir, report=True)
     run.category_table
     return run.clean
 

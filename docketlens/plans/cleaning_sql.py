@@ -275,3 +275,25 @@ SELECT '{t}' AS dataset, (SELECT count(*) FROM {t}) AS rows,
   (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
   (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"""
                                        for t in ["initiation", "disposition", "sentencing"])
+
+STAGE_COUNTS_SQL = f"""
+WITH {BASE_CTES}, sides AS (SELECT CASE WHEN incident_begin_date IS NULL THEN 'undated'
+                        WHEN incident_begin_date <= '2021-12-31' THEN 'batch' ELSE 'speed' END AS side
+            FROM clean)
+SELECT stage, n FROM (VALUES
+  (1, 'initiation_rows', (SELECT count(*) FROM initiation)),
+  (2, 'disposition_rows', (SELECT count(*) FROM disposition)),
+  (3, 'sentencing_rows', (SELECT count(*) FROM sentencing)),
+  (4, 'common_keys', (SELECT count(*) FROM (
+      SELECT case_id, case_participant_id, charge_version_id FROM initiation
+      INTERSECT SELECT case_id, case_participant_id, charge_version_id FROM disposition
+      INTERSECT SELECT case_id, case_participant_id, charge_version_id FROM sentencing))),
+  (5, 'linked_rows', (SELECT count(*) FROM linked)),
+  (6, 'unit_rows', (SELECT count(*) FROM kept)),
+  (7, 'cases', (SELECT count(DISTINCT case_id) FROM kept)),
+  (8, 'capped_out', (SELECT count(DISTINCT case_id) FROM kept) - (SELECT count(*) FROM clean)),
+  (9, 'clean_rows', (SELECT count(*) FROM clean)),
+  (10, 'batch_rows', (SELECT count(*) FROM sides WHERE side = 'batch')),
+  (11, 'speed_rows', (SELECT count(*) FROM sides WHERE side = 'speed')),
+  (12, 'undated_rows', (SELECT count(*) FROM sides WHERE side = 'undated'))) AS t(i, stage, n)
+ORDER BY i"""

@@ -28,11 +28,15 @@ class CourtRun:
     """Lazily built stages of the batch layer for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 exact: bool = True):
+                 exact: bool = True, report: bool = False):
+        """``report`` logs row counts of the sources and written stages and stores the
+        one-hot encoding and fill medians beside the clean table, as the full cleaning
+        job does; reports that only read a stage leave it off."""
         self.spark = spark
         self.data_dir = data_dir
         self._work_dir = work_dir
         self.exact = exact
+        self.report = report
 
     @cached_property
     def work_dir(self) -> str:
@@ -66,9 +70,11 @@ class CourtRun:
     @cached_property
     def linked(self) -> DataFrame:
         """The joined table, written to the work folder and read back; row counts are logged."""
-        for name, df in self.sources.items():
-            log.info("%s: %d rows", name, df.count())
-        return materialize(self.linked_plan, f"{self.work_dir}/linked", label="linked charge rows")
+        if self.report:
+            for name, df in self.sources.items():
+                log.info("%s: %d rows", name, df.count())
+        return materialize(self.linked_plan, f"{self.work_dir}/linked",
+                           label="linked charge rows" if self.report else None)
 
     @cached_property
     def cleaned(self) -> cleaning.CleanTables:
@@ -76,14 +82,20 @@ class CourtRun:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The clean table, written to the work folder with the one-hot vectors of the encoded
-        columns and the fill medians beside it; read back without the vectors."""
-        encoded = with_one_hot(self.cleaned.clean, self.category_index)
-        written = materialize(encoded, f"{self.work_dir}/clean", label="clean cases")
-        medians = self.medians
-        (self.spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
-                                    ", ".join(f"{c} double" for c in cleaning.MEDIAN_COLUMNS))
-         .write.mode("overwrite").parquet(f"{self.work_dir}/fill_medians"))
+        """The clean table, written to the work folder and read back.
+
+        With ``report`` the written table also carries the one-hot vectors of
+        the eight encoded columns, the fill medians are written beside it and
+        the row count is logged; the returned frame never reads the vectors.
+        """
+        table = self.cleaned.clean
+        if self.report:
+            table = with_one_hot(table, self.category_index)
+            medians = self.medians
+            (self.spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
+                                        ", ".join(f"{c} double" for c in cleaning.MEDIAN_COLUMNS))
+             .write.mode("overwrite").parquet(f"{self.work_dir}/fill_medians"))
+        written = materialize(table, f"{self.work_dir}/clean", label="clean cases" if self.report else None)
         return written.select(*LINKED_COLUMNS, "nth_percentile")
 
     @property

@@ -18,7 +18,7 @@ from docketlens.operators.models import RiskBundle, coefficient_table
 from docketlens.operators.percentiles import approx_percentile, empirical_percentile
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
 from docketlens.sources.serving import serving_rows, publish_version, read_current
-from docketlens.sources.tables import materialize
+from docketlens.sources.tables import log, materialize
 
 
 def fit_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +126,13 @@ def full_batch_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     """Link, clean, fit both stages, score and replace the serving table; return its rows."""
     from docketlens.plans.cleaning import stage_count_table
 
-    run = CourtRun(spark, data_dir)
+    run = CourtRun(spark, data_dir, report=True)
     run.category_table
     view = _batch_view(run, cutoff)
     table = f"{run.work_dir}/serving"
     publish_version(serving_rows(view), table)
-    stage_count_table(run, cutoff)
+    for row in stage_count_table(run, cutoff).collect():
+        log.info("stage %s: %d rows", row["stage"], row["n"])
     return read_current(spark, table).drop("bucket")
 
 

@@ -34,6 +34,7 @@ CASES = [
     ("unlinked_charges", "UNLINKED_CHARGES_SQL"),
     ("duplicate_charge_keys", "DUPLICATE_CHARGE_KEYS_SQL"),
     ("exact_duplicate_records", "EXACT_DUPLICATE_RECORDS_SQL"),
+    ("stage_counts", "STAGE_COUNTS_SQL"),
 ]
 
 

@@ -84,7 +84,9 @@ def test_ingest_matches_python(spark, data_root, folder, scratch_dir):
 
 def test_ingest_rules_on_made_up_pages(spark, scratch_dir):
     t = dt.datetime(2024, 6, 29)
-    rec = lambda i, **kw: {"case_id": f"c{i}", "case_participant_id": "p", "charge_version_id": "v", **kw}  # noqa
+    def rec(i, **kw):
+        return {"case_id": f"c{i}", "case_participant_id": "p", "charge_version_id": "v", **kw}
+
     # Made-up pages: an error then a retry, a truncated body, a repeated record, an unknown
     # field, a numeric id, the empty end page and a stray page after it.
     rows = [
