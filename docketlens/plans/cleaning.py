@@ -24,7 +24,7 @@ def link_charge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Row counts of each source and of the join are logged; ``stage_counts``
     returns them as a table.
     """
-    return CourtRun(spark, data_dir, report=True).linked
+    return CourtRun.fresh(spark, data_dir).linked
 
 
 def clean_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,29 +33,29 @@ def clean_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Writing it also writes the category indexes beside it; the fill medians
     travel with the saved model bundle.
     """
-    run = CourtRun(spark, data_dir, report=True)
+    run = CourtRun.fresh(spark, data_dir)
     run.category_table
     return run.clean
 
 
 def case_sentence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each case, its sentence in years and the 75th percentile among comparable cases."""
-    return CourtRun(spark, data_dir).clean.select("case_id", "commitment_term", "nth_percentile")
+    return CourtRun.shared(spark, data_dir).clean.select("case_id", "commitment_term", "nth_percentile")
 
 
 def peer_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 75th percentile of sentence years per peer group, with its size."""
-    return cleaning.peer_thresholds(CourtRun(spark, data_dir).clean)
+    return cleaning.peer_thresholds(CourtRun.shared(spark, data_dir).clean)
 
 
 def approx_peer_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer-group 75th percentiles from bounded-size quantile sketches."""
-    return cleaning.peer_thresholds(CourtRun(spark, data_dir).clean, exact=False)
+    return cleaning.peer_thresholds(CourtRun.shared(spark, data_dir).clean, exact=False)
 
 
 def mean_sentence_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentence beside the 75th percentile, per peer group, in one aggregation."""
-    clean = CourtRun(spark, data_dir).clean
+    clean = CourtRun.shared(spark, data_dir).clean
     return (clean.groupBy(*PEER_GROUP)
             .agg(F.count(F.lit(1)).alias("n_cases"),
                  F.avg("commitment_term").alias("mean_commitment_term"),
@@ -71,28 +71,28 @@ def _excess_rate(clean: DataFrame, keys: list[str]) -> DataFrame:
 
 def excess_sentence_rate_by_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each sentencing judge's cases sentenced above their peer 75th percentile."""
-    return _excess_rate(CourtRun(spark, data_dir).clean, ["sentence_judge"])
+    return _excess_rate(CourtRun.shared(spark, data_dir).clean, ["sentence_judge"])
 
 
 def excess_sentence_rate_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cases sentenced above their peer 75th percentile, per race and gender."""
-    return _excess_rate(CourtRun(spark, data_dir).clean, ["race", "gender"])
+    return _excess_rate(CourtRun.shared(spark, data_dir).clean, ["race", "gender"])
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered index and one-hot slot of every category of the encoded columns."""
-    return CourtRun(spark, data_dir).category_table
+    return CourtRun.shared(spark, data_dir).category_table
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries of every clean case's feature vector as (case, slot) rows."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return one_hot_rows(run.clean, run.category_table, run.category_index)
 
 
 def batch_speed_split(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Side of each clean case: incident date text up to the cutoff, after it, or none."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return run.clean.select("case_id", "incident_begin_date", run.side(cutoff).alias("side"))
 
 
@@ -106,13 +106,13 @@ SPEED_COLUMNS = [
 
 def speed_slice_view(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Clean cases after the cutoff with the columns the speed layer needs."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return run.clean.filter(run.side(cutoff) == "speed").select(*SPEED_COLUMNS)
 
 
 def preview_first_cases(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` clean cases with the smallest case ids: a repeatable preview (top-k)."""
-    clean = CourtRun(spark, data_dir).clean
+    clean = CourtRun.shared(spark, data_dir).clean
     return (clean.orderBy("case_id").limit(n)
             .select("case_id", "offense_category", "disposition_charged_offense_title",
                     "commitment_term", "nth_percentile"))
@@ -120,7 +120,7 @@ def preview_first_cases(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def parse_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four numeric text fields of every linked row, read by the cleaning rules."""
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     return parsed.select(*CHARGE_KEY, F.col("_age").alias("age_at_incident"),
                          F.col("_count").alias("charge_count"),
                          F.col("_term").alias("commitment_term"),
@@ -129,7 +129,7 @@ def parse_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_term_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence years of every linked row and whether its unit passes the unit filter."""
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     return parsed.select(*CHARGE_KEY, "commitment_term", "commitment_unit",
                          F.col("_term").alias("term"), F.col("_years").alias("years"),
                          F.col("_kept").alias("kept"))
@@ -137,14 +137,14 @@ def sentence_term_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every exact commitment unit text and whether the filter keeps it."""
-    linked = CourtRun(spark, data_dir).linked_plan
+    linked = CourtRun.shared(spark, data_dir).linked_plan
     return (linked.groupBy("commitment_unit").agg(F.count(F.lit(1)).alias("n_rows"))
             .withColumn("kept", unit_kept("commitment_unit")))
 
 
 def unparsable_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null numeric texts that read as null, counted per column and text."""
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     pairs = [("age_at_incident", "_age"), ("charge_count", "_count"),
              ("commitment_term", "_term"), ("bond_amount_current", "_bond")]
     long = parsed.select(F.inline(F.array(*[
@@ -155,7 +155,7 @@ def unparsable_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median_values(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     medians = cleaning.collect_medians(
         cleaning.fill_medians(cleaning.median_inputs(parsed.filter("_kept")), exact))
     return spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
@@ -174,14 +174,14 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_charge_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge row chosen to represent each case, and the case's kept row count."""
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     cases = cleaning.one_row_per_case(parsed.filter("_kept"))
     return cases.select("case_id", "case_participant_id", "charge_version_id", "n_rows")
 
 
 def collapse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kept charge rows the one-row-per-case step discards."""
-    parsed = cleaning.with_parsed_numbers(CourtRun(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
     per_case = parsed.filter("_kept").groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_case.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unit_rows"),
                          F.count(F.lit(1)).alias("cases"),
@@ -196,37 +196,37 @@ def collapse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def initiation_exploratory_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initiation records without the three bond fields."""
     drop = {"bond_type_current", "bond_amount_current", "bond_electronic_flag_current"}
-    return CourtRun(spark, data_dir).initiation.select(
+    return CourtRun.shared(spark, data_dir).initiation.select(
         *[c for c in INITIATION_FIELDS if c not in drop])
 
 
 def common_charge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct key triples found in all three sources (null parts equal)."""
-    return link.common_keys(list(CourtRun(spark, data_dir).sources.values()))
+    return link.common_keys(list(CourtRun.shared(spark, data_dir).sources.values()))
 
 
 def unlinked_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key triples missing from at least one source, with the sources holding and lacking them."""
-    return link.unlinked_keys(CourtRun(spark, data_dir).sources)
+    return link.unlinked_keys(CourtRun.shared(spark, data_dir).sources)
 
 
 def duplicate_charge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, keys on several rows, with how many of those rows differ."""
     parts = [link.duplicate_keys(df).select(F.lit(name).alias("dataset"), "*")
-             for name, df in CourtRun(spark, data_dir).sources.items()]
+             for name, df in CourtRun.shared(spark, data_dir).sources.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def exact_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how many rows repeat another row exactly."""
     parts = [link.exact_duplicate_counts(df).select(F.lit(name).alias("dataset"), "*")
-             for name, df in CourtRun(spark, data_dir).sources.items()]
+             for name, df in CourtRun.shared(spark, data_dir).sources.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def stage_counts(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Row counts from the raw sources down to the batch and speed sides."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return stage_count_table(run, cutoff)
 
 

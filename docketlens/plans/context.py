@@ -25,7 +25,39 @@ DEFAULT_CUTOFF = "2021-12-31"
 
 
 class CourtRun:
-    """Lazily built stages of the batch layer for one data folder."""
+    """Lazily built stages of the batch layer for one data folder.
+
+    ``CourtRun.shared`` hands every report of a Spark application the same
+    run for a folder, so the linked and clean tables, the category index,
+    the model bundle and the fitted risks are built once and read by all of
+    them.  Like Spark's own file relations, inputs are assumed unchanged
+    within the application; ``CourtRun.forget`` drops a folder's run after
+    its tables change (as ``spark.catalog.refreshByPath`` does for cached
+    data).  Jobs that must write their stages use a fresh run, which then
+    becomes the shared one.
+    """
+
+    _shared: dict[tuple[str, str, bool], "CourtRun"] = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, exact: bool = True) -> "CourtRun":
+        key = (spark.sparkContext.applicationId, data_dir, exact)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir, exact=exact)
+        return cls._shared[key]
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, data_dir: str, exact: bool = True, report: bool = True) -> "CourtRun":
+        """A new run that recomputes every stage, shared from now on."""
+        run = cls(spark, data_dir, exact=exact, report=report)
+        cls._shared[(spark.sparkContext.applicationId, data_dir, exact)] = run
+        return run
+
+    @classmethod
+    def forget(cls, spark: SparkSession, data_dir: str) -> None:
+        app = spark.sparkContext.applicationId
+        for key in [k for k in cls._shared if k[0] == app and k[1] == data_dir]:
+            del cls._shared[key]
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
                  exact: bool = True, report: bool = False):
@@ -42,6 +74,10 @@ class CourtRun:
     def work_dir(self) -> str:
         return self._work_dir or new_work_dir(self.spark, "court-run")
 
+    def output_dir(self, name: str) -> str:
+        """A new folder for one call's output, so earlier results keep their files."""
+        return new_work_dir(self.spark, f"{self.work_dir.rsplit('/', 1)[-1]}/{name}")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -127,6 +163,11 @@ class CourtRun:
         """Clean cases with ``expected_value``, ``label`` and ``risk``."""
         return self._trained[1]
 
+    @cached_property
+    def risks(self) -> DataFrame:
+        """Fitted risk and label of every clean case, written once."""
+        return materialize(self.trained.select("case_id", "risk", "label"), f"{self.work_dir}/risks")
+
     def side(self, cutoff: str = DEFAULT_CUTOFF) -> F.Column:
         """'batch', 'speed' or 'undated' by text comparison of the incident date."""
         d = F.col("incident_begin_date")

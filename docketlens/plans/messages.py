@@ -49,7 +49,7 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_case_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Linked charges after the cutoff as keyed JSON messages, landed as message files."""
-    linked = CourtRun(spark, data_dir).linked_plan
+    linked = CourtRun.shared(spark, data_dir).linked_plan
     out = linked.filter(F.col("incident_begin_date") > F.lit(cutoff)).select(
         F.col("case_id").alias("key"), encode_value().alias("value"))
     return materialize(out, f"{new_work_dir(spark, 'published')}/case_topic")
@@ -101,7 +101,7 @@ def _scoring_job(spark: SparkSession, bundle_path: str) -> CaseStreamJob:
 
 def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving messages with the saved models; the latest scored row per case."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     run.bundle
     job = _run_stream(spark, data_dir, _scoring_job(spark, f"{run.work_dir}/bundle"))
     rows = job.latest_rows(["risk", "score", "flagged"])
@@ -121,14 +121,14 @@ def stream_latest_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message values of the categorical features that the fitted encoders never saw."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     valid = msg.valid_messages(_classified(spark, data_dir))
     return unseen_categories(valid, run.bundle)
 
 
 def stream_batch_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of each clean case through the batch path and through the message path."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     bundle = run.bundle
     batch = bundle.risk(bundle.featurize(run.clean)).select("case_id", F.col("risk").alias("batch_risk"))
     kept = cleaning.with_parsed_numbers(run.linked).filter("_kept")

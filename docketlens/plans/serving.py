@@ -18,19 +18,19 @@ VALUE_CELLS = [c for c in SERVING_COLUMNS if c != "case_id"]
 
 def load_serving_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Replace the serving table with the scored batch view, as all-text cells."""
-    run = CourtRun(spark, data_dir)
-    table = f"{run.work_dir}/serving"
+    run = CourtRun.shared(spark, data_dir)
+    table = run.output_dir("serving")
     serving.publish_version(serving.serving_rows(_batch_view(run, cutoff)), table)
     return serving.read_current(spark, table).drop("bucket")
 
 
 def refresh_serving_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Apply a newer batch view to the served rows: rescored cases replaced whole, others kept."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     updates = serving.serving_rows(_batch_view(run, cutoff))
     refreshed = materialize(serving.refresh(read_table(spark, data_dir, "served_cases"), updates),
-                            f"{run.work_dir}/refreshed")
-    serving.publish_version(refreshed.drop("source"), f"{run.work_dir}/serving")
+                            run.output_dir("refreshed"))
+    serving.publish_version(refreshed.drop("source"), run.output_dir("serving"))
     return refreshed
 
 

@@ -23,24 +23,24 @@ from docketlens.sources.tables import log, materialize
 
 def fit_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-1 coefficients, one row per feature slot plus the intercept; the bundle is saved."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return coefficient_table(spark, run.bundle.sentence_model, run.category_index.feature_names())
 
 
 def fit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-2 coefficients, one row per feature slot plus the intercept; the bundle is saved."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     return coefficient_table(spark, run.bundle.risk_model, run.category_index.feature_names())
 
 
 def lengthy_sentence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-1 predicted sentence of each case and whether it exceeds the peer threshold."""
-    return CourtRun(spark, data_dir).trained.select("case_id", "expected_value", "nth_percentile", "label")
+    return CourtRun.shared(spark, data_dir).trained.select("case_id", "expected_value", "nth_percentile", "label")
 
 
 def calibration_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rate and the mean and standard deviation of the fitted risk over training cases."""
-    m = CourtRun(spark, data_dir).bundle.moments
+    m = CourtRun.shared(spark, data_dir).bundle.moments
     return spark.createDataFrame(
         [(int(m["n_cases"]), float(m["label_rate"]), float(m["mean_risk"]), float(m["stddev_risk"]))],
         "n_cases bigint, label_rate double, mean_risk double, stddev_risk double")
@@ -66,7 +66,7 @@ def batch_view(scored: DataFrame) -> DataFrame:
 def _batch_view(run: CourtRun, cutoff: str) -> DataFrame:
     bundle = RiskBundle.load(run.spark, _saved_bundle(run))
     batch = run.clean.filter(run.side(cutoff) == "batch")
-    return materialize(batch_view(score_cases(bundle, batch)), f"{run.work_dir}/batch_view")
+    return materialize(batch_view(score_cases(bundle, batch)), run.output_dir("batch_view"))
 
 
 def _saved_bundle(run: CourtRun) -> str:
@@ -76,12 +76,12 @@ def _saved_bundle(run: CourtRun) -> str:
 
 def score_batch_view(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Score clean cases up to the cutoff with the saved models and write the batch view."""
-    return _batch_view(CourtRun(spark, data_dir), cutoff)
+    return _batch_view(CourtRun.shared(spark, data_dir), cutoff)
 
 
 def score_speed_slice(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Score the clean cases after the cutoff with the same saved models."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     bundle = RiskBundle.load(spark, _saved_bundle(run))
     speed = run.clean.filter(run.side(cutoff) == "speed")
     return score_cases(bundle, speed).select("case_id", "risk", "predicted_risk_percentile")
@@ -89,7 +89,7 @@ def score_speed_slice(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
 
 def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of every clean case from the fitted models and from the saved-and-loaded ones."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     before = run.bundle.risk(run.bundle.featurize(run.clean)).select(
         "case_id", F.col("risk").alias("risk_before"))
     loaded = RiskBundle.load(spark, _saved_bundle(run))
@@ -98,24 +98,24 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _risks(run: CourtRun) -> DataFrame:
-    return materialize(run.trained.select("case_id", "risk", "label"), f"{run.work_dir}/risks")
+    return run.risks
 
 
 def empirical_risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's share of clean cases with a strictly lower fitted risk."""
-    risks = _risks(CourtRun(spark, data_dir)).select("case_id", "risk")
+    risks = _risks(CourtRun.shared(spark, data_dir)).select("case_id", "risk")
     return empirical_percentile(risks, "risk").select("case_id", "risk", "empirical_percentile")
 
 
 def approx_risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate share of cases with a lower risk, from a quantile sketch."""
-    risks = _risks(CourtRun(spark, data_dir)).select("case_id", "risk")
+    risks = _risks(CourtRun.shared(spark, data_dir)).select("case_id", "risk")
     return approx_percentile(risks, "risk").select("case_id", "risk", "approx_percentile")
 
 
 def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per risk band when scores are calibrated with the fitted risk moments."""
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     m = run.bundle.moments
     score = risk_score(normal_percentile(F.col("risk"), m["mean_risk"], m["stddev_risk"]))
     return (_risks(run).select(risk_band(score).alias("band"))
@@ -126,10 +126,10 @@ def full_batch_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     """Link, clean, fit both stages, score and replace the serving table; return its rows."""
     from docketlens.plans.cleaning import stage_count_table
 
-    run = CourtRun(spark, data_dir, report=True)
+    run = CourtRun.fresh(spark, data_dir)
     run.category_table
     view = _batch_view(run, cutoff)
-    table = f"{run.work_dir}/serving"
+    table = run.output_dir("serving")
     publish_version(serving_rows(view), table)
     for row in stage_count_table(run, cutoff).collect():
         log.info("stage %s: %d rows", row["stage"], row["n"])
@@ -143,7 +143,7 @@ def risk_by_offense_category(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which kinds of cases the model flags, next to how often their
     predicted sentence exceeded the peer-group threshold.
     """
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     m = run.bundle.moments
     score = risk_score(normal_percentile(F.col("risk"), m["mean_risk"], m["stddev_risk"]))
     risks = _risks(run)

@@ -12,7 +12,7 @@ from docketlens.plans.context import CourtRun
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def fitted(request, spark, data_root):
     data_dir = os.path.join(data_root, request.param)
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     feats = cleaning.one_hot_features(spark, data_dir).collect()
     clean = run.clean.select("case_id", "commitment_term", "nth_percentile").collect()
     ids = sorted(r["case_id"] for r in clean)

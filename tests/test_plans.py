@@ -16,7 +16,7 @@ def _plan(df):
 
 
 def test_link_scans_read_only_owned_columns(spark, small_dir):
-    plan = _plan(cleaning.CourtRun(spark, small_dir).linked_plan)
+    plan = _plan(cleaning.CourtRun.shared(spark, small_dir).linked_plan)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     widths = sorted(len(s.split(",")) for s in schemas)
     assert widths == [7, 16, 26], widths

@@ -34,7 +34,7 @@ def _float(text):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_scores_match_python_evaluation(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     bundle = run.bundle
     coefs = {r.slot: r.coefficient for r in training.fit_risk_model(spark, data_dir).collect()}
     offsets = bundle.index.slot_offsets()
@@ -72,7 +72,7 @@ def test_stream_scores_match_python_evaluation(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stream_and_batch_agree_without_empty_categories(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    run = CourtRun(spark, data_dir)
+    run = CourtRun.shared(spark, data_dir)
     kept = cleaning.with_parsed_numbers(run.linked).filter("_kept")
     chosen = {r.case_id: r for r in cleaning.one_row_per_case(kept).collect()}
     rows = messages.stream_batch_score_agreement(spark, data_dir).collect()
