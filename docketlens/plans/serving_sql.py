@@ -41,7 +41,7 @@ FROM scored"""
 
 LOOKUP_HIT_RATE_SQL = f"""
 WITH {_LOOKUPS}
-SELECT CAST(requested_at AS DATE) AS request_date, count(*) AS n_requests,
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, count(*) AS n_requests,
   count(*) FILTER (WHERE found) AS n_found, count(*) FILTER (WHERE found) / count(*) AS hit_rate
 FROM scored GROUP BY 1"""
 
@@ -50,8 +50,8 @@ SELECT case_id, predicted_risk_percentile, score, {_band('score')} AS band, {_pc
 FROM (SELECT *, {_score('predicted_risk_percentile')} AS score FROM served_cases)"""
 
 OUT_OF_ORDER_MESSAGES_SQL = """
-SELECT kafka_partition, kafka_offset, kafka_timestamp::TIMESTAMP AS kafka_timestamp,
-  prior_max::TIMESTAMP AS prior_max,
+SELECT kafka_partition, kafka_offset, timezone('UTC', kafka_timestamp) AS kafka_timestamp,
+  timezone('UTC', prior_max) AS prior_max,
   (epoch_us(prior_max) - epoch_us(kafka_timestamp)) / 1e6 AS lag_seconds
 FROM (SELECT *, max(kafka_timestamp) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM case_messages)

@@ -10,7 +10,6 @@ import duckdb
 def duckdb_rows(data_dir, sql):
     """Rows of ``sql`` over every Parquet table of ``data_dir`` registered as a view."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

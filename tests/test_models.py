@@ -96,3 +96,24 @@ def test_percentiles_match_brute_force(spark, fitted):
         assert lo - 1e-3 <= a <= hi + 1e-3
     pairs = sorted((approx[c]["risk"], approx[c]["approx_percentile"]) for c in approx)
     assert all(a[1] <= b[1] + 1e-15 for a, b in zip(pairs, pairs[1:]))
+
+
+def test_risk_by_offense_category_matches_pandas(spark, fitted):
+    run, data_dir, *_ = fitted
+    import math
+
+    risks = run.risks.toPandas()
+    cats = run.clean.select("case_id", "offense_category").toPandas()
+    df = cats.merge(risks, on="case_id")
+    m = run.bundle.moments
+    p = 0.5 * (1 + df["risk"].map(lambda r: math.erf((r - m["mean_risk"]) / (m["stddev_risk"] * math.sqrt(2)))))
+    df["very_high"] = (p * 100).map(lambda v: math.floor(v + 0.5) > 90).astype(float)
+    expected = df.groupby("offense_category").agg(n=("case_id", "size"), label_rate=("label", "mean"),
+                                                  mean_risk=("risk", "mean"), vh=("very_high", "mean"))
+    got = {r.offense_category: r for r in training.risk_by_offense_category(spark, data_dir).collect()}
+    assert set(got) == set(expected.index)
+    for cat, e in expected.iterrows():
+        g = got[cat]
+        assert g.n_cases == e.n
+        assert abs(g.label_rate - e.label_rate) < 1e-12 and abs(g.mean_risk - e.mean_risk) < 1e-12
+        assert abs(g.very_high_share - e.vh) <= 1.0 / e.n + 1e-12
