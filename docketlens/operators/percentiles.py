@@ -8,15 +8,18 @@ The approximate form reads ranks off a bounded set of sketch quantiles.
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Number of value ranges used to spread the exact ranking over tasks.
 RANGE_COUNT = 512
-# Quantile points and their relative rank error for the approximate form.
-SKETCH_POINTS = 10000
-SKETCH_ERROR = 1e-4
+# Quantile points and their relative rank error for the approximate form: the
+# share below a value is off by at most (1/points + error) * n/(n-1) <= 6e-4.
+SKETCH_POINTS = 4000
+SKETCH_ERROR = 5e-5
 
 
 def _ranges(values: DataFrame, col: str, count: int) -> list[float]:
@@ -70,17 +73,17 @@ def approx_percentile(df: DataFrame, col: str, out: str = "approx_percentile",
     if n <= 1:
         return df.withColumn(out, F.lit(0.0))
     probs = [i / points for i in range(points + 1)]
-    quantiles = df.approxQuantile(col, probs, error)
+    quantiles = sorted(df.approxQuantile(col, probs, error))
     distinct = sorted(set(quantiles))
-    below_or_equal = [sum(1 for q in quantiles if q <= u) for u in distinct]
+    below_or_equal = [bisect.bisect_right(quantiles, u) for u in distinct]
     splits = [float("-inf"), *distinct, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=col, outputCol="_b").transform(df)
     # Bucket b (1-based over distinct quantiles) holds x with u_b <= x < u_{b+1}.
-    counts = F.array(*[F.lit(c) for c in [0, *below_or_equal]])
+    counts = F.lit([0, *below_or_equal])
     b = F.col("_b").cast("int")
     at_b = F.element_at(counts, b + 1)
     before_b = F.element_at(counts, F.greatest(b, F.lit(1)))
-    lower_ends = F.array(*[F.lit(u) for u in [float("-inf"), *distinct]])
+    lower_ends = F.lit([float("-inf"), *distinct])
     below = F.when(F.col(col) > F.element_at(lower_ends, b + 1), at_b).otherwise(before_b)
     share = (below - F.lit(1)).cast("double") / F.lit(float(points))
     scaled = F.least(F.greatest(share * F.lit(n / (n - 1)), F.lit(0.0)), F.lit(1.0))

@@ -120,7 +120,7 @@ def preview_first_cases(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def parse_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four numeric text fields of every linked row, read by the cleaning rules."""
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     return parsed.select(*CHARGE_KEY, F.col("_age").alias("age_at_incident"),
                          F.col("_count").alias("charge_count"),
                          F.col("_term").alias("commitment_term"),
@@ -129,7 +129,7 @@ def parse_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_term_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence years of every linked row and whether its unit passes the unit filter."""
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     return parsed.select(*CHARGE_KEY, "commitment_term", "commitment_unit",
                          F.col("_term").alias("term"), F.col("_years").alias("years"),
                          F.col("_kept").alias("kept"))
@@ -137,14 +137,14 @@ def sentence_term_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every exact commitment unit text and whether the filter keeps it."""
-    linked = CourtRun.shared(spark, data_dir).linked_plan
+    linked = CourtRun.shared(spark, data_dir).linked
     return (linked.groupBy("commitment_unit").agg(F.count(F.lit(1)).alias("n_rows"))
             .withColumn("kept", unit_kept("commitment_unit")))
 
 
 def unparsable_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null numeric texts that read as null, counted per column and text."""
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     pairs = [("age_at_incident", "_age"), ("charge_count", "_count"),
              ("commitment_term", "_term"), ("bond_amount_current", "_bond")]
     long = parsed.select(F.inline(F.array(*[
@@ -155,7 +155,7 @@ def unparsable_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median_values(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     medians = cleaning.collect_medians(
         cleaning.fill_medians(cleaning.median_inputs(parsed.filter("_kept")), exact))
     return spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
@@ -174,14 +174,14 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_charge_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge row chosen to represent each case, and the case's kept row count."""
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     cases = cleaning.one_row_per_case(parsed.filter("_kept"))
     return cases.select("case_id", "case_participant_id", "charge_version_id", "n_rows")
 
 
 def collapse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kept charge rows the one-row-per-case step discards."""
-    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked_plan)
+    parsed = cleaning.with_parsed_numbers(CourtRun.shared(spark, data_dir).linked)
     per_case = parsed.filter("_kept").groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_case.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unit_rows"),
                          F.count(F.lit(1)).alias("cases"),

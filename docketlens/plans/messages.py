@@ -49,7 +49,7 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_case_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Linked charges after the cutoff as keyed JSON messages, landed as message files."""
-    linked = CourtRun.shared(spark, data_dir).linked_plan
+    linked = CourtRun.shared(spark, data_dir).linked
     out = linked.filter(F.col("incident_begin_date") > F.lit(cutoff)).select(
         F.col("case_id").alias("key"), encode_value().alias("value"))
     return materialize(out, f"{new_work_dir(spark, 'published')}/case_topic")
