@@ -74,3 +74,11 @@ def unit_kept(unit: Column | str) -> Column:
 def truncate_toward_zero(x: Column) -> Column:
     """Drop the fraction of a double toward zero, keeping the double type."""
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("double")
+
+
+def year_of(date_text: Column | str) -> Column:
+    """Calendar year of a served date text: 'YYYY-MM-DD...' or 'MM/DD/YYYY'; null otherwise."""
+    c = F.col(date_text) if isinstance(date_text, str) else date_text
+    iso = F.regexp_extract(c, r"^([0-9]{4})-[0-9]{2}-[0-9]{2}", 1)
+    us = F.regexp_extract(c, r"^[0-9]{2}/[0-9]{2}/([0-9]{4})$", 1)
+    return (F.when(iso != "", iso).when(us != "", us)).cast("int")

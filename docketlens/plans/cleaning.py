@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.functions.parse import unit_kept
+from docketlens.functions.parse import unit_kept, year_of
 from docketlens.operators import clean as cleaning
 from docketlens.operators import link
 from docketlens.operators.features import one_hot_rows
@@ -79,6 +79,17 @@ def excess_sentence_rate_by_demographics(spark: SparkSession, data_dir: str) ->
     return _excess_rate(CourtRun.shared(spark, data_dir).clean, ["race", "gender"])
 
 
+def excess_sentence_rate_by_judge_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sentencing judge and incident year, the share of cases sentenced above their peer
+    75th percentile, to see whether a judge's excess sentencing changes over time.
+
+    The year is read from the incident date text in either served format; cases
+    without a readable date form their own group (null year).
+    """
+    clean = CourtRun.shared(spark, data_dir).clean.withColumn("incident_year", year_of("incident_begin_date"))
+    return _excess_rate(clean, ["sentence_judge", "incident_year"])
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered index and one-hot slot of every category of the encoded columns."""
     return CourtRun.shared(spark, data_dir).category_table

@@ -297,3 +297,13 @@ SELECT stage, n FROM (VALUES
   (11, 'speed_rows', (SELECT count(*) FROM sides WHERE side = 'speed')),
   (12, 'undated_rows', (SELECT count(*) FROM sides WHERE side = 'undated'))) AS t(i, stage, n)
 ORDER BY i"""
+
+EXCESS_SENTENCE_RATE_BY_JUDGE_YEAR_SQL = _with("""
+SELECT sentence_judge, incident_year, count(*) AS n_cases,
+  sum(CASE WHEN commitment_term > nth_percentile THEN 1 ELSE 0 END) AS n_excess,
+  sum(CASE WHEN commitment_term > nth_percentile THEN 1 ELSE 0 END) / count(*) AS excess_rate
+FROM (SELECT *, CAST(CASE
+        WHEN regexp_matches(incident_begin_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN substr(incident_begin_date, 1, 4)
+        WHEN regexp_matches(incident_begin_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN substr(incident_begin_date, 7, 4)
+      END AS INTEGER) AS incident_year FROM clean)
+GROUP BY sentence_judge, incident_year""")

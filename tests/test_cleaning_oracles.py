@@ -35,6 +35,7 @@ CASES = [
     ("duplicate_charge_keys", "DUPLICATE_CHARGE_KEYS_SQL"),
     ("exact_duplicate_records", "EXACT_DUPLICATE_RECORDS_SQL"),
     ("stage_counts", "STAGE_COUNTS_SQL"),
+    ("excess_sentence_rate_by_judge_year", "EXCESS_SENTENCE_RATE_BY_JUDGE_YEAR_SQL"),
 ]
 
 
