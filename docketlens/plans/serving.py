@@ -11,7 +11,7 @@ from docketlens.plans.messages import stream_cases_to_serving
 from docketlens.plans.training import _batch_view
 from docketlens.schemas import SERVING_COLUMNS
 from docketlens.sources import serving
-from docketlens.sources.tables import materialize, new_work_dir, read_table
+from docketlens.sources.tables import materialize, read_table
 
 VALUE_CELLS = [c for c in SERVING_COLUMNS if c != "case_id"]
 

@@ -103,12 +103,59 @@ class CaseStreamJob:
         except AnalysisException:
             return None
 
-    def latest_rows(self, payload: list[str]) -> DataFrame | None:
-        """The last upserted row of every case, resolved across all batches."""
+    def _snapshot(self) -> tuple[int, DataFrame | None]:
+        """The newest published compaction: the last batch it covers and its rows."""
+        manifest = self.read("_snapshots")
+        if manifest is None:
+            return -1, None
+        through = manifest.agg(F.max("through_batch")).first()[0]
+        return through, self.read(f"snapshots/through={through}")
+
+    def _upsert_rows(self) -> DataFrame | None:
+        """Rows per (case, topic partition) not yet folded away: the snapshot plus newer batches."""
+        upserts = self.read("upserts")
+        through, snapshot = self._snapshot()
+        if upserts is not None:
+            upserts = upserts.filter(F.col("batch_id") > through).drop("batch_id")
+        if snapshot is None:
+            return upserts
+        return snapshot if upserts is None else snapshot.unionByName(upserts)
+
+    def compact(self, through_batch: int | None = None) -> int | None:
+        """Fold the upsert batches up to ``through_batch`` (default: all written) into a snapshot.
+
+        The snapshot keeps the last row of every case in every topic
+        partition, which is all that resolving the latest row needs, and is
+        published by a manifest row after it is written; readers then skip
+        the folded batches.  Folded batch folders are left for readers that
+        are still using them.
+        """
         upserts = self.read("upserts")
         if upserts is None:
             return None
-        return latest_per_case(upserts, payload, count_col=None)
+        through = through_batch if through_batch is not None else upserts.agg(F.max("batch_id")).first()[0]
+        done, snapshot = self._snapshot()
+        if through <= done:
+            return done
+        fresh = upserts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= through)).drop("batch_id")
+        rows = fresh if snapshot is None else snapshot.unionByName(fresh)
+        payload = [c for c in rows.columns if c not in ("case_id", "kafka_partition", "kafka_offset",
+                                                         "kafka_timestamp")]
+        last = (rows.groupBy("case_id", "kafka_partition")
+                .agg(F.max(F.struct("kafka_offset", "kafka_timestamp", *payload)).alias("_l"))
+                .select("case_id", "kafka_partition", "_l.*"))
+        last.write.mode("overwrite").parquet(f"{self.folder('snapshots')}/through={through}")
+        spark = upserts.sparkSession
+        (spark.createDataFrame([(int(through),)], "through_batch bigint").coalesce(1)
+         .write.mode("append").parquet(self.folder("_snapshots")))
+        return through
+
+    def latest_rows(self, payload: list[str]) -> DataFrame | None:
+        """The last upserted row of every case, resolved across the snapshot and all batches."""
+        rows = self._upsert_rows()
+        if rows is None:
+            return None
+        return latest_per_case(rows, payload, count_col=None)
 
     def serving_rows(self) -> DataFrame | None:
         """Serving cells written by the stream, one row per case."""

@@ -110,3 +110,17 @@ def test_encode_round_trip_keeps_quotes_backslashes_and_accents(spark):
     value = df.select(encode_value().alias("value"))
     out = classify(value).first()
     assert out.status == "valid" and out.disposition_charged_offense_title == title
+
+
+def test_compaction_keeps_the_resolved_rows(spark, scratch_dir):
+    rows = _topic_rows()
+    src = f"{scratch_dir}/src"
+    _write_files(spark, rows, src, 6)
+    job = CaseStreamJob(f"{scratch_dir}/job")
+    run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1), f"{scratch_dir}/job/ck")
+    before = _sorted(job.serving_rows())
+    assert job.compact(through_batch=2) == 2
+    assert _sorted(job.serving_rows()) == before
+    assert job.compact() == 5
+    assert _sorted(job.serving_rows()) == before
+    assert job.compact(through_batch=3) == 5
