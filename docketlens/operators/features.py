@@ -91,6 +91,12 @@ class CategoryIndex:
         return spark.createDataFrame(rows, "column_name string, category string, category_index int")
 
 
+def empty_feature_frame(spark: SparkSession) -> DataFrame:
+    """An empty frame with the model input columns; the pipeline learns nothing from rows."""
+    schema = ", ".join([f"{c} double" for c in NUMERIC_FEATURES] + [f"{c} string" for c in CATEGORICAL_FEATURES])
+    return spark.createDataFrame([], schema)
+
+
 def fit_feature_pipeline(df: DataFrame, index: CategoryIndex,
                          cols: list[str] = CATEGORICAL_FEATURES,
                          output: str = "features") -> PipelineModel:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.scoring import positive_probability
-from docketlens.operators.features import CategoryIndex, fit_feature_pipeline
+from docketlens.operators.features import CategoryIndex, empty_feature_frame, fit_feature_pipeline
 
 SENTENCE_REG = 0.1
 SENTENCE_MAX_ITER = 1000
@@ -58,9 +58,13 @@ class RiskBundle:
             "rawPrediction", "probability", "prediction")
 
     def save(self, path: str) -> None:
-        """Write the bundle below ``path``, replacing any earlier one."""
+        """Write the bundle below ``path``, replacing any earlier one.
+
+        The feature pipeline is fully determined by the category index, so it
+        is rebuilt from the saved index on load rather than written stage by
+        stage.
+        """
         spark = SparkSession.getActiveSession()
-        self.features.write().overwrite().save(f"{path}/features")
         self.sentence_model.write().overwrite().save(f"{path}/sentence_model")
         self.risk_model.write().overwrite().save(f"{path}/risk_model")
         self.index.to_table(spark).write.mode("overwrite").parquet(f"{path}/category_index")
@@ -73,7 +77,7 @@ class RiskBundle:
         index = CategoryIndex.from_table(spark.read.parquet(f"{path}/category_index"))
         params = json.loads(spark.read.json(f"{path}/params").first()["params"])
         return cls(index=index, medians=params["medians"],
-                   features=PipelineModel.load(f"{path}/features"),
+                   features=fit_feature_pipeline(empty_feature_frame(spark), index),
                    sentence_model=LinearRegressionModel.load(f"{path}/sentence_model"),
                    risk_model=LogisticRegressionModel.load(f"{path}/risk_model"),
                    moments=params.get("moments") or {})
@@ -121,7 +125,7 @@ def train_bundle(clean: DataFrame, index: CategoryIndex, medians: dict[str, floa
     ``label`` and ``risk``.  The feature table is persisted for the
     iterative fits; lost blocks are recomputed from the clean table.
     """
-    pipeline = fit_feature_pipeline(clean, index)
+    pipeline = fit_feature_pipeline(empty_feature_frame(clean.sparkSession), index)
     featurized = (pipeline.transform(clean)
                   .select("case_id", "features", "commitment_term", "nth_percentile")
                   .persist(StorageLevel.MEMORY_AND_DISK))
