@@ -30,10 +30,12 @@ def link_charge_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table: one typed, filled row per case with its peer threshold.
 
-    Writing it also writes the category indexes beside it; the fill medians
-    travel with the saved model bundle.
+    Writing it also writes the category indexes, the one-hot vectors and the
+    fill medians beside it.  The linked table written earlier in the same
+    application is reused rather than joined again.
     """
-    run = CourtRun.fresh(spark, data_dir)
+    linked_from = CourtRun.shared(spark, data_dir)
+    run = CourtRun.fresh(spark, data_dir).reuse_linked(linked_from)
     run.category_table
     return run.clean
 

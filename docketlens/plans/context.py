@@ -53,6 +53,11 @@ class CourtRun:
         cls._shared[(spark.sparkContext.applicationId, data_dir, exact)] = run
         return run
 
+    def reuse_linked(self, other: "CourtRun") -> "CourtRun":
+        """Start from the linked table ``other`` wrote instead of joining the sources again."""
+        self.__dict__["linked"] = other.linked
+        return self
+
     @classmethod
     def forget(cls, spark: SparkSession, data_dir: str) -> None:
         app = spark.sparkContext.applicationId

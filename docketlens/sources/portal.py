@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,17 +71,21 @@ def ingest_pages(pages: DataFrame, landing_dir: str) -> dict[str, DataFrame]:
 
     Returns the landed table of each dataset (declared fields plus page
     position columns) read back from the landing folder.  Quarantined pages
-    are written beside them.
+    are written beside them.  The chosen pages are kept (memory, then disk)
+    for the per-dataset writes, so the page bodies are shuffled once.
     """
     spark = pages.sparkSession
     measured = with_array_length(pages)
-    used = latest_good_pages(measured)
-    readable = pages_to_read(used)
-    quarantined_pages(measured, used).write.mode("overwrite").parquet(f"{landing_dir}/_quarantine")
-    landed = {}
-    for dataset in SOURCE_DATASETS:
-        parse_records(readable, dataset).write.mode("overwrite").parquet(f"{landing_dir}/{dataset}")
-        landed[dataset] = spark.read.parquet(f"{landing_dir}/{dataset}")
+    used = latest_good_pages(measured).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        readable = pages_to_read(used)
+        quarantined_pages(measured, used).write.mode("overwrite").parquet(f"{landing_dir}/_quarantine")
+        landed = {}
+        for dataset in SOURCE_DATASETS:
+            parse_records(readable, dataset).write.mode("overwrite").parquet(f"{landing_dir}/{dataset}")
+            landed[dataset] = spark.read.parquet(f"{landing_dir}/{dataset}")
+    finally:
+        used.unpersist()
     return landed
 
 
