@@ -82,3 +82,34 @@ def test_stream_and_batch_agree_without_empty_categories(spark, data_root, folde
         has_empty = any(getattr(c, f) == "" for f in CATEGORICAL_FEATURES)
         if not has_empty:
             assert r.agree, r
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unseen_category_report_matches_python(spark, data_root, folder):
+    import json
+
+    import pandas as pd
+
+    from docketlens.plans import cleaning
+
+    data_dir = os.path.join(data_root, folder)
+    labels = {}
+    for r in cleaning.category_indexes(spark, data_dir).collect():
+        labels.setdefault(r.column_name, set()).add(r.category)
+    raw = pd.read_parquet(os.path.join(data_dir, "case_messages.parquet"))
+    expected = set()
+    for r in raw.itertuples():
+        try:
+            obj = json.loads(r.value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not isinstance(obj.get("case_id"), str) or not obj["case_id"]:
+            continue
+        for feature in CATEGORICAL_FEATURES:
+            v = obj.get("judge" if feature == "sentence_judge" else feature)
+            v = "unknown" if v in (None, "") else v
+            if v not in labels[feature]:
+                expected.add((r.kafka_partition, r.kafka_offset, feature, v))
+    got = {(r.kafka_partition, r.kafka_offset, r.column_name, r.value)
+           for r in messages.unseen_category_report(spark, data_dir).collect()}
+    assert got == expected
