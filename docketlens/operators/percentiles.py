@@ -66,8 +66,9 @@ def approx_percentile(df: DataFrame, col: str, out: str = "approx_percentile",
 
     ``points + 1`` quantiles of the column are taken from one pass of a
     quantile sketch; the share below a value is read as the fraction of
-    those quantiles below it, found by binary search (a Bucketizer), with
-    no join and no shuffle of the rows.
+    those quantiles below it, found by binary search (a Bucketizer) and a
+    broadcast lookup of at most ``points + 2`` rows, with no shuffle of the
+    rows.
     """
     n = df.count()
     if n <= 1:
@@ -78,13 +79,15 @@ def approx_percentile(df: DataFrame, col: str, out: str = "approx_percentile",
     below_or_equal = [bisect.bisect_right(quantiles, u) for u in distinct]
     splits = [float("-inf"), *distinct, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=col, outputCol="_b").transform(df)
-    # Bucket b (1-based over distinct quantiles) holds x with u_b <= x < u_{b+1}.
-    counts = F.lit([0, *below_or_equal])
-    b = F.col("_b").cast("int")
-    at_b = F.element_at(counts, b + 1)
-    before_b = F.element_at(counts, F.greatest(b, F.lit(1)))
-    lower_ends = F.lit([float("-inf"), *distinct])
-    below = F.when(F.col(col) > F.element_at(lower_ends, b + 1), at_b).otherwise(before_b)
+    # Bucket b holds x with u_b <= x < u_{b+1} (u_0 = -inf).  Quantiles below x number
+    # C_b when x > u_b and C_{b-1} when x == u_b, C_b counting quantiles <= u_b.
+    counts = [0, *below_or_equal]
+    lookup = df.sparkSession.createDataFrame(
+        [(b, float("-inf") if b == 0 else distinct[b - 1], counts[b], counts[max(b - 1, 0)])
+         for b in range(len(counts))],
+        "_b int, _lo double, _at long, _before long")
+    joined = bucketed.withColumn("_b", F.col("_b").cast("int")).join(F.broadcast(lookup), "_b")
+    below = F.when(F.col(col) > F.col("_lo"), F.col("_at")).otherwise(F.col("_before"))
     share = (below - F.lit(1)).cast("double") / F.lit(float(points))
     scaled = F.least(F.greatest(share * F.lit(n / (n - 1)), F.lit(0.0)), F.lit(1.0))
-    return bucketed.withColumn(out, scaled).drop("_b")
+    return joined.withColumn(out, scaled).drop("_b", "_lo", "_at", "_before")
