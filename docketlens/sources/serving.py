@@ -11,6 +11,7 @@ readers that are still using them.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,32 +44,43 @@ def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, table: str) -> int | None:
+def _current(spark: SparkSession, table: str):
     manifest = _manifest(spark, table)
     if manifest is None:
         return None
-    return manifest.agg(F.max("version")).first()[0]
+    return manifest.orderBy(F.desc("version")).first()
+
+
+def current_version(spark: SparkSession, table: str) -> int | None:
+    row = _current(spark, table)
+    return None if row is None else row["version"]
 
 
 def publish_version(rows: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Write ``rows`` as the next complete version of the table, then publish it."""
+    """Write ``rows`` as the next complete version of the table, then publish it.
+
+    Every version goes to a folder of its own, named in the manifest row that
+    publishes it, so a write interrupted before publishing is simply never
+    read and nothing is ever overwritten.
+    """
     spark = rows.sparkSession
     version = (current_version(spark, table) or 0) + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
     (rows.select(*SERVING_COLUMNS).withColumn("bucket", bucket_of(F.col("case_id"), buckets))
      .repartition(buckets, "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v{version:08d}"))
-    (spark.createDataFrame([(version, buckets, int(time.time() * 1000))],
-                           "version bigint, buckets int, published_ms bigint")
+     .write.mode("errorifexists").partitionBy("bucket").parquet(f"{table}/{folder}"))
+    (spark.createDataFrame([(version, folder, buckets, int(time.time() * 1000))],
+                           "version bigint, folder string, buckets int, published_ms bigint")
      .coalesce(1).write.mode("append").parquet(f"{table}/_manifest"))
     return version
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The newest published version of the table, with its ``bucket`` column."""
-    version = current_version(spark, table)
-    if version is None:
+    row = _current(spark, table)
+    if row is None:
         raise FileNotFoundError(f"no published version of the serving table at {table}")
-    return spark.read.parquet(f"{table}/v{version:08d}")
+    return spark.read.parquet(f"{table}/{row['folder']}")
 
 
 def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:

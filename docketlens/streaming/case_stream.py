@@ -16,6 +16,8 @@ split into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,8 +110,8 @@ class CaseStreamJob:
         manifest = self.read("_snapshots")
         if manifest is None:
             return -1, None
-        through = manifest.agg(F.max("through_batch")).first()[0]
-        return through, self.read(f"snapshots/through={through}")
+        row = manifest.orderBy(F.desc("through_batch")).first()
+        return row["through_batch"], self.read(f"snapshots/{row['folder']}")
 
     def _upsert_rows(self) -> DataFrame | None:
         """Rows per (case, topic partition) not yet folded away: the snapshot plus newer batches."""
@@ -144,9 +146,10 @@ class CaseStreamJob:
         last = (rows.groupBy("case_id", "kafka_partition")
                 .agg(F.max(F.struct("kafka_offset", "kafka_timestamp", *payload)).alias("_l"))
                 .select("case_id", "kafka_partition", "_l.*"))
-        last.write.mode("overwrite").parquet(f"{self.folder('snapshots')}/through={through}")
+        folder = f"through-{through}-{uuid.uuid4().hex[:12]}"
+        last.write.mode("errorifexists").parquet(f"{self.folder('snapshots')}/{folder}")
         spark = upserts.sparkSession
-        (spark.createDataFrame([(int(through),)], "through_batch bigint").coalesce(1)
+        (spark.createDataFrame([(int(through), folder)], "through_batch bigint, folder string").coalesce(1)
          .write.mode("append").parquet(self.folder("_snapshots")))
         return through
 
