@@ -73,3 +73,27 @@ def test_merged_view_prefers_stream_rows(spark, data_root, folder):
         expected = ("added" if r.case_id not in prior
                     else "unchanged" if tuple(r)[:-1] == prior[r.case_id] else "updated")
         assert changes[r.case_id] == expected
+
+
+def test_one_case_lookup_reads_one_bucket(spark, scratch_dir):
+    import contextlib
+    import io
+
+    from docketlens.sources import serving as store
+
+    # Made-up served rows for the test.
+    rows = [(f"1500000{i:05d}", "Theft", "RETAIL THEFT", "2020-01-01", None, f"{i % 101}.0") for i in range(500)]
+    df = spark.createDataFrame(rows, "case_id string, offense_category string, offense_title string, "
+                                     "received_date string, judge string, predicted_risk_percentile string")
+    table = f"{scratch_dir}/serving"
+    assert store.publish_version(df, table, buckets=16) == 1
+    assert store.publish_version(df.filter("case_id < '150000000250'"), table, buckets=16) == 2
+    current = store.read_current(spark, table)
+    assert current.count() == 250
+    hit = store.lookup_one(current, "150000000042", buckets=16)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        hit.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(bucket" in out.getvalue()
+    assert [tuple(r)[:6] for r in hit.collect()] == [rows[42]]
+    assert store.lookup_one(current, "150000000300", buckets=16).count() == 0
