@@ -9,7 +9,7 @@ recomputed from the raw sources.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +112,9 @@ class CourtRun:
     def linked(self) -> DataFrame:
         """The joined table, written to the work folder and read back; row counts are logged."""
         if self.report:
-            for name, df in self.sources.items():
-                log.info("%s: %d rows", name, df.count())
+            tagged = [df.select(F.lit(name).alias("dataset")) for name, df in self.sources.items()]
+            for row in reduce(DataFrame.unionByName, tagged).groupBy("dataset").count().collect():
+                log.info("%s: %d rows", row["dataset"], row["count"])
         return materialize(self.linked_plan, f"{self.work_dir}/linked",
                            label="linked charge rows" if self.report else None)
 
