@@ -58,6 +58,7 @@ def test_all_null_median_column_fails_naming_it(spark):
         clean_cases(_linked(spark, rows))
 
 
+# Made-up numeric texts for the test.
 @pytest.mark.parametrize("text,value", [
     ("2.5", 2), ("-2.9", -2), (" 7 ", 7), (".5", 0), ("3.", 3), (".", 0), ("+4", 4),
     ("two", None), ("", None), ("1e2", None), ("99999999999", None), ("12,500", None), ("-", None),
@@ -70,6 +71,7 @@ def test_integer_rule(spark, text, value):
     assert spark.createDataFrame([(text,)], "t string").select(parse_int(F.col("t"))).first()[0] == value
 
 
+# Made-up numeric texts for the test.
 @pytest.mark.parametrize("text,value", [
     ("12500", 12500.0), (" 2.5 ", 2.5), ("1e2", 100.0), ("-1", -1.0), (".5", 0.5), ("3.", 3.0),
     ("12,500", None), ("n/a", None), ("", None), ("NaN", None), ("Infinity", None), (".", None),

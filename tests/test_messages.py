@@ -30,6 +30,7 @@ def _messages(data_root, folder):
     return pd.read_parquet(os.path.join(data_root, folder, "case_messages.parquet"))
 
 
+# Made-up message values for the test, most of them deliberately broken.
 @pytest.mark.parametrize("text,status", [
     ('{"case_id":"1","judge":"a"}', "valid"),
     ('{"case_id":"1"} x', "unparsable"),          # text after the object

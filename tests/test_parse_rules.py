@@ -33,6 +33,7 @@ def _python_float(text):
 
 
 def _samples(n, seed):
+    """Made-up numeric texts for the test: fixed edge cases plus random strings."""
     rng = random.Random(seed)
     alphabet = "0123456789" * 3 + "+-. e,x" + _WS
     out = ["", ".", "-.", "+", "-", "3.", ".5", "1e2", "99999999999", "2147483647", "-2147483648",
