@@ -62,7 +62,12 @@ def _run_stream(spark: SparkSession, data_dir: str, job: CaseStreamJob) -> CaseS
 
 
 def stream_cases_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream job over the message topic; the placeholder rows it upserted per case."""
+    """Run the stream job over the message topic; the placeholder rows it upserted per case.
+
+    Here the job drains the topic's files and stops (``availableNow``); a
+    long-running deployment starts ``CaseStreamJob.start`` with its default
+    2-second micro-batch trigger on a Kafka subscription.
+    """
     job = _run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
     rows = job.serving_rows()
     return rows if rows is not None else spark.createDataFrame(
