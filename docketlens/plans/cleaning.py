@@ -92,6 +92,23 @@ def excess_sentence_rate_by_judge_year(spark: SparkSession, data_dir: str) -> Da
     return _excess_rate(clean, ["sentence_judge", "incident_year"])
 
 
+def peer_group_coverage(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Per peer group: cases on each side of the cutoff, and whether any case can be flagged.
+
+    The 75th percentile is the ceil(0.75*n)-th smallest sentence, which is the
+    largest one while the group has three cases or fewer; such a group can
+    never hold a case sentenced above its threshold (``can_exceed`` false).
+    """
+    run = CourtRun.shared(spark, data_dir)
+    side = run.side(cutoff)
+    return (run.clean.groupBy(*PEER_GROUP)
+            .agg(F.count(F.lit(1)).alias("n_cases"),
+                 F.count(F.when(side == "batch", 1)).alias("batch_cases"),
+                 F.count(F.when(side == "speed", 1)).alias("speed_cases"),
+                 F.count(F.when(side == "undated", 1)).alias("undated_cases"))
+            .withColumn("can_exceed", F.col("n_cases") >= 4))
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered index and one-hot slot of every category of the encoded columns."""
     return CourtRun.shared(spark, data_dir).category_table

@@ -307,3 +307,11 @@ FROM (SELECT *, CAST(CASE
         WHEN regexp_matches(incident_begin_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN substr(incident_begin_date, 7, 4)
       END AS INTEGER) AS incident_year FROM clean)
 GROUP BY sentence_judge, incident_year""")
+
+PEER_GROUP_COVERAGE_SQL = _with("""
+SELECT charge_count, offense_category, disposition_charged_offense_title, count(*) AS n_cases,
+  count(*) FILTER (WHERE incident_begin_date <= '2021-12-31') AS batch_cases,
+  count(*) FILTER (WHERE incident_begin_date > '2021-12-31') AS speed_cases,
+  count(*) FILTER (WHERE incident_begin_date IS NULL) AS undated_cases,
+  count(*) >= 4 AS can_exceed
+FROM clean GROUP BY ALL""")

@@ -36,6 +36,7 @@ CASES = [
     ("exact_duplicate_records", "EXACT_DUPLICATE_RECORDS_SQL"),
     ("stage_counts", "STAGE_COUNTS_SQL"),
     ("excess_sentence_rate_by_judge_year", "EXCESS_SENTENCE_RATE_BY_JUDGE_YEAR_SQL"),
+    ("peer_group_coverage", "PEER_GROUP_COVERAGE_SQL"),
 ]
 
 
@@ -45,3 +46,13 @@ def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     df = getattr(cleaning, query)(spark, data_dir)
     assert_same_rows(df, data_dir, getattr(cleaning_sql, sql), rel=1e-6, abs_=1e-9)
+
+
+def test_small_peer_groups_never_flag_a_case(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    coverage = {(r.charge_count, r.offense_category, r.disposition_charged_offense_title): r.can_exceed
+                for r in cleaning.peer_group_coverage(spark, data_dir).collect()}
+    clean = cleaning.clean_case_table(spark, data_dir).collect()
+    for r in clean:
+        if r.commitment_term > r.nth_percentile:
+            assert coverage[(r.charge_count, r.offense_category, r.disposition_charged_offense_title)]
