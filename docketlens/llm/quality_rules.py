@@ -35,6 +35,8 @@ class Rule:
 #: Measures are SQL over the columns of ``text_measures`` and hold for texts with at least one word.
 RULES = (
     Rule("symbols", "n_symbols / n_words", (0, 0.02), (0, 0.1)),
+    Rule("letters", "1 - (n_symbols + n_punctuation) / word_chars", (0.95, 1), (0.92, 1)),
+    Rule("punctuation", "n_symbols / (n_punctuation + 1)", (0, 0.2), (0, 1)),
     Rule("repeated lines", "n_dup_lines / n_lines", (0, 0.05), (0, 0.3)),
     Rule("repeated words", "n_repeat_words / n_words", (0, 0.1), (0, 0.3)),
     Rule("word length", "word_chars / n_words", (3.5, 9), (2.5, 12)),
@@ -55,7 +57,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     split = texts.select(
         "doc_id", split_words(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.regexp_replace("text", r"[^#*$%&|<>!\p{Lu}]+", "").alias("marks"))
+        F.regexp_replace("text", r"[^\p{P}\p{S}\p{Lu}]+", "").alias("marks"))
     windows = split.select(
         "*", F.slice(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))),
                      F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"))
@@ -78,7 +80,8 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     return repeated.select(
         "doc_id", count(F.size("words")).alias("n_words"), count(F.length(F.array_join("words", ""))).alias("word_chars"),
-        marks(r"[!\p{Lu}]+").alias("n_symbols"), count(F.size("lines")).alias("n_lines"),
+        marks(r"[^#*$%&|<>]+").alias("n_symbols"), marks(r"[#*$%&|<>\p{Lu}]+").alias("n_punctuation"),
+        count(F.size("lines")).alias("n_lines"),
         count(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         count(F.coalesce(covered, F.lit(0))).alias("n_repeat_words"),
         count(F.size(F.array_distinct("words"))).alias("n_distinct_words"),
@@ -92,31 +95,35 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def rule_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50) -> tuple[float, list[dict]]:
-    """Share of good documents, and for each rule how good and bad documents make it vote.
+def rule_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50) -> tuple[float, list[dict[int, float]]]:
+    """Log odds that a document is good, before any vote and for each rule's vote.
 
     ``patterns`` lists the votes of all rules with the number of documents that
     have them: at most three to the power of the number of rules, whatever the
-    size of the corpus.  Starts from the belief that a document against which no
-    rule votes is good, and that any vote against it makes it doubtful.
+    size of the corpus.  Rules start out as careful ones, which catch some bad
+    documents and hardly ever vote against a good one; that belief weighs as
+    much as one document in a hundred.
     """
-    if not patterns:
-        return 0.5, []
     total = sum(n for _, n in patterns)
-    belief = [0.3 if BAD in votes else 0.98 for votes, _ in patterns]
+    weight = 1 + 0.01 * total
+    prior, caught, wronged = 0.9, 0.3, 0.003
+    odds = log(prior / (1 - prior))
+    names = range(len(patterns[0][0]) if patterns else 0)
+    rules = [{GOOD: log((1 - wronged) / (1 - caught)), BAD: log(wronged / caught), ABSTAIN: 0.0} for _ in names]
     for _ in range(passes):
-        good = sum(n * b for (_, n), b in zip(patterns, belief))
-        prior = (good + 1) / (total + 2)
-        rules = []
-        for k in range(len(patterns[0][0])):
-            seen = {v: [1.0, 1.0] for v in (GOOD, BAD, ABSTAIN)}
+        belief = [1 / (1 + exp(-min(500, max(-500, odds + sum(r[v] for r, v in zip(rules, votes)))))) for votes, _ in patterns]
+        good = sum(n * b for (_, n), b in zip(patterns, belief)) + prior * weight
+        odds = log(good / (total + weight - good))
+        for k, rule in enumerate(rules):
+            on_good = {GOOD: (1 - wronged) * weight, BAD: wronged * weight}
+            on_bad = {GOOD: (1 - caught) * weight, BAD: caught * weight}
             for (votes, n), b in zip(patterns, belief):
-                seen[votes[k]][0] += n * b
-                seen[votes[k]][1] += n * (1 - b)
-            rules.append({v: log(g / (good + 3)) - log(b / (total - good + 3)) for v, (g, b) in seen.items()})
-        belief = [1 / (1 + exp(-max(-500, min(500, log(prior / (1 - prior)) + sum(r[v] for r, v in zip(rules, votes))))))
-                  for votes, _ in patterns]
-    return prior, rules
+                if votes[k] != ABSTAIN:
+                    on_good[votes[k]] += n * b
+                    on_bad[votes[k]] += n * (1 - b)
+            for vote in (GOOD, BAD):
+                rule[vote] = log(on_good[vote] / sum(on_good.values())) - log(on_bad[vote] / sum(on_bad.values()))
+    return odds, rules
 
 
 def judge_quality(measures: DataFrame, in_question: Column, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -128,10 +135,10 @@ def judge_quality(measures: DataFrame, in_question: Column, rules: tuple[Rule, .
     names = [f"vote_{i}" for i in range(len(rules))]
     voted = measures.select("*", *[F.when(F.col("n_words") > 0, r.vote()).alias(n) for n, r in zip(names, rules)])
     counted = voted.where(in_question & (F.col("n_words") > 0)).groupBy(*names).count().collect()
-    prior, ratios = rule_accuracies([(tuple(row[:-1]), row["count"]) for row in counted])
-    evidence = F.lit(log(prior / (1 - prior)))
+    odds, ratios = rule_accuracies([(tuple(row[:-1]), row["count"]) for row in counted])
+    evidence = F.lit(odds)
     for name, ratio in zip(names, ratios):
-        evidence += F.when(F.col(name) == GOOD, ratio[GOOD]).when(F.col(name) == BAD, ratio[BAD]).otherwise(ratio[ABSTAIN])
+        evidence += F.when(F.col(name) == GOOD, ratio[GOOD]).when(F.col(name) == BAD, ratio[BAD]).otherwise(0.0)
     return voted.withColumn("quality", F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-evidence))).otherwise(0.0)).drop(*names)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.llm import bpe, language, mixing, quality_rules, secret_scan, simhash
+from docketlens.llm import (bpe, embedding_links, language, mixing, passages, quality_rules, ranking, secret_scan,
+                            simhash, toxicity)
+from docketlens.llm.labelled import labelled_sample
 from docketlens.sources.tables import read_table
 
 
@@ -14,6 +16,30 @@ def _held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
+#: Labelled documents that a classifier is fitted on at most.
+TRAINING_ROWS = 12_000
+#: Score from which a document counts as having the label.
+DECISION = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels.where(~_held_out(4, 2)), "toxic", TRAINING_ROWS))
+    return model.score(docs).select("doc_id", _held_out(4, 2).alias("held_out"), "score",
+                                    (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, by a ranking learned from pairs."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    sample = labelled_sample(docs, labels.where(~_held_out(5, 0)), "quality", TRAINING_ROWS).checkpoint()
+    ranker = ranking.fit_ranker(ranking.ranked_measures(sample).join(F.broadcast(sample.select("doc_id", "label")), "doc_id"))
+    scored = ranking.ranked_measures(docs).select("doc_id", ranker.probability(DECISION).alias("score"))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, told by which language's sample compresses it best."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,6 +75,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuzzy passages that documents share with earlier ones."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near duplicates every vector has, and which vector of each group stays."""
+    return embedding_links.link_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on so that sources, languages and topics meet their target shares."""
     return mixing.mix_to_targets(read_table(spark, data_dir, "documents"))
