@@ -57,8 +57,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many secrets of the base kinds every document holds, and where all its secrets stand."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.BASE_KINDS]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("secrets")).alias("spans"))
 

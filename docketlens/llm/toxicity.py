@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Pronouns of the second person in English, German, French and Spanish.
@@ -45,9 +45,12 @@ def learn_terms(labelled: DataFrame, max_terms: int = 20_000, min_docs: int = 3,
     toxic documents as in others; the ``max_terms`` most common are used.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    stems = [F.array_distinct(F.transform(F.filter(words, lambda w, n=n: F.length(w) > n),
-                                          lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("~")))) for n in STEMS]
-    terms = labelled.select("fold", "label", F.explode(F.concat(words, *stems)).alias("term"))
+
+    def stems(length: int) -> Column:
+        longer = F.filter(words, lambda w: F.length(w) > length)
+        return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, length), F.lit("~"))))
+
+    terms = labelled.select("fold", "label", F.explode(F.concat(words, *map(stems, STEMS))).alias("term"))
     toxic = [F.count(F.when((F.col("label") > 0) & (F.col("fold") == k), 1)).alias(f"toxic{k}") for k in range(FOLDS)]
     clean = [F.count(F.when((F.col("label") <= 0) & (F.col("fold") == k), 1)).alias(f"clean{k}") for k in range(FOLDS)]
     counted = terms.groupBy("term").agg(*toxic, *clean)
