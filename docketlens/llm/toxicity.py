@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, log1p
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -73,6 +74,13 @@ def learn_terms(labelled: DataFrame, max_terms: int = 20_000, min_docs: int = 3,
     return found
 
 
+def _capitals(text: str, folded: str) -> int:
+    """Characters that lower-casing changes."""
+    if len(text) != len(folded):
+        return sum(c != c.lower() for c in text)
+    return int((np.frombuffer(text.encode("utf-32-le"), "<u4") != np.frombuffer(folded.encode("utf-32-le"), "<u4")).sum())
+
+
 def describe(text: str, terms: dict[str, float]) -> list[float]:
     """The features of one text, in the order of ``FEATURES``; all are 0 for a text without words."""
     folded = text.lower()
@@ -93,7 +101,7 @@ def describe(text: str, terms: dict[str, float]) -> list[float]:
     size, n = len(text), len(words)
     marks = sum(text.count(c) for c in ".,;:!?\"'()[]{}#*$%&|<>@~^_-")
     return [n_hits / n, log1p(len(hits)), max(hits.values(), default=0.0), sum(counts[w] * v for w, v in hits.items()) / n,
-            near / max(1, n_hits), sum(a != b for a, b in zip(text, folded)) / size, marks / size,
+            near / max(1, n_hits), _capitals(text, folded) / size, marks / size,
             text.count("!") / n, len(_OBFUSCATED.findall(folded)) / n, log1p(n)]
 
 
