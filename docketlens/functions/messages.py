@@ -10,6 +10,7 @@ check runs as a small Arrow-batched Python helper around the standard
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,7 +36,12 @@ def _member_text(obj: dict, name: str):
     if name not in obj or obj[name] is None:
         return None
     v = obj[name]
-    return v if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
+    return _storable(v if isinstance(v, str) else json.dumps(v, ensure_ascii=False))
+
+
+def _storable(text: str) -> str:
+    """Text with U+FFFD for halves of surrogate pairs, which JSON can escape but no encoding can hold."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def decode_value(text: str | None) -> tuple:
@@ -58,6 +64,7 @@ def decode_value(text: str | None) -> tuple:
 @F.pandas_udf(DECODED_TYPE)
 def decode_values(values: pd.Series) -> pd.DataFrame:
     """Decode a batch of message values into status and the eleven fields."""
+    sys.set_int_max_str_digits(0)  # a valid number may have any number of digits
     rows = [decode_value(v) for v in values]
     return pd.DataFrame(rows, columns=["status", *MESSAGE_FIELDS])
 
@@ -76,8 +83,6 @@ def encode_value(cols: dict[str, Column] | None = None) -> Column:
 
 def _ship_with_udf() -> None:
     """Send this module's code with the UDF, so Python workers need no installed package."""
-    import sys
-
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])

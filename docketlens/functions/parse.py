@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 _WS = r"[ \t\n\x0B\f\r]*"
+# Patterns end in \z: $ also matches before a last line terminator such as U+0085 or U+2028.
 
 # Optional sign, then digits with an optional fraction, or a fraction alone ('.' included).
-INTEGER_TEXT = rf"^{_WS}([+-]?)([0-9]*)(?:\.[0-9]*)?{_WS}$"
-_INTEGER_SHAPE = rf"^{_WS}[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*){_WS}$"
+INTEGER_TEXT = rf"^{_WS}([+-]?)([0-9]*)(?:\.[0-9]*)?{_WS}\z"
+_INTEGER_SHAPE = rf"^{_WS}[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]*){_WS}\z"
 
 # Decimal number with optional sign, fraction and exponent.
-FLOAT_TEXT = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}$"
+FLOAT_TEXT = rf"^{_WS}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_WS}\z"
 
 
 def parse_int(c: Column | str) -> Column:

@@ -92,6 +92,6 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0
     raked = rake(cells, {d: tempered_shares(cells, d, exponent) for d in DIMENSIONS})
     rates = sampling_rates(raked, keep_share).select(*DIMENSIONS, "probability").checkpoint()
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    rate = F.coalesce("probability", F.lit(1.0))
+    rate = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(1.0)
     return named.join(rates, list(DIMENSIONS), "left").select(
         "doc_id", "source", "lang", "topic", "n_tokens", rate.alias("probability"), (drawn < rate).alias("selected"))

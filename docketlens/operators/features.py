@@ -150,7 +150,6 @@ def one_hot_rows(clean: DataFrame, index_table: DataFrame, index: CategoryIndex,
              .select("column_name", "category",
                      (F.col("_offset") + F.col("slot")).alias("slot"),
                      F.concat_ws("=", "column_name", "category").alias("feature")))
-    slots = broadcast_if_small(slots, sum(index.slots(c) for c in cols))
     categorical = clean.select("case_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols])))
     cat_rows = (categorical.join(slots, ["column_name", "category"], "inner")
@@ -158,19 +157,6 @@ def one_hot_rows(clean: DataFrame, index_table: DataFrame, index: CategoryIndex,
     return numeric.unionByName(cat_rows)
 
 
-# Largest lookup table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, known_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup whose row count is known to be at most ``limit``.
-
-    Beyond the limit the join stays a shuffle join (adaptive execution may
-    still switch it at run time from measured sizes).
-    """
-    return F.broadcast(df) if known_rows <= limit else df
-
-
 def with_one_hot(df: DataFrame, index: CategoryIndex, cols: list[str] = ENCODED_COLUMNS) -> DataFrame:
     """Add a ``<col>_onehot`` vector for each encoded column (k - 1 slots, last category all zeros).
 

@@ -23,13 +23,14 @@ def link_records(initiation: DataFrame, disposition: DataFrame, sentencing: Data
 
     Every combination of matching rows is kept, so repeated keys multiply,
     and a null key part never matches.  Each source is projected to its owned
-    columns (pruning the Parquet scans) and hash-partitioned on the key: that
-    is the exchange a sort-merge join needs anyway, both joins reuse it, and
-    it spreads the work of sources stored as few large files over all tasks.
+    columns, which prunes the Parquet scans.  The joins carry no hints, so
+    adaptive execution may split a key that holds many rows; set
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin`` for that, since the second
+    join reuses the partitioning of the first.
     """
-    init = initiation.select(*keys, *INITIATION_OWNED).repartition(*keys)
-    disp = disposition.select(*keys, *DISPOSITION_OWNED).repartition(*keys)
-    sent = sentencing.select(*keys, *SENTENCING_OWNED).repartition(*keys)
+    init = initiation.select(*keys, *INITIATION_OWNED)
+    disp = disposition.select(*keys, *DISPOSITION_OWNED)
+    sent = sentencing.select(*keys, *SENTENCING_OWNED)
     return (init.join(disp, keys, "inner")
             .join(sent, keys, "inner")
             .select(*LINKED_COLUMNS))

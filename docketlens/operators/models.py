@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from math import sqrt
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -27,9 +28,10 @@ from docketlens.operators.features import CategoryIndex, empty_feature_frame, fi
 
 SENTENCE_REG = 0.1
 SENTENCE_MAX_ITER = 1000
+SENTENCE_TOL = 1e-12
 RISK_REG = 0.001
 RISK_MAX_ITER = 10000
-RISK_TOL = 1e-6
+RISK_TOL = 1e-12
 
 
 @dataclass
@@ -85,10 +87,16 @@ class RiskBundle:
 
 def fit_sentence_model(featurized: DataFrame, label: str = "commitment_term",
                        reg: float = SENTENCE_REG, max_iter: int = SENTENCE_MAX_ITER) -> LinearRegressionModel:
-    """Stage 1: ridge regression of sentence years on the features."""
-    return LinearRegression(featuresCol="features", labelCol=label, regParam=reg,
-                            elasticNetParam=0.0, maxIter=max_iter, standardization=True,
-                            fitIntercept=True).fit(featurized)
+    """Stage 1: ridge regression of sentence years on the features.
+
+    One solver fits any number of features.  It standardizes with the sample
+    deviation; the factor on ``reg`` turns that into the population deviation
+    which the penalty is meant for.
+    """
+    n = max(featurized.count(), 1)
+    return LinearRegression(featuresCol="features", labelCol=label, regParam=reg * sqrt((n - 1) / n),
+                            elasticNetParam=0.0, maxIter=max_iter, tol=SENTENCE_TOL, solver="l-bfgs",
+                            standardization=True, fitIntercept=True).fit(featurized)
 
 
 def lengthy_label(expected: str = "expected_value", threshold: str = "nth_percentile") -> F.Column:

@@ -18,8 +18,8 @@ from docketlens.operators import clean as cleaning
 from docketlens.operators.features import CategoryIndex, category_index_table, with_one_hot
 from docketlens.operators.link import link_records
 from docketlens.operators.models import RiskBundle, train_bundle
-from docketlens.schemas import LINKED_COLUMNS
-from docketlens.sources.tables import log, materialize, new_work_dir, read_table
+from docketlens.schemas import LINKED_COLUMNS, SOURCE_DATASETS
+from docketlens.sources.tables import input_state, log, materialize, new_work_dir, read_table
 
 DEFAULT_CUTOFF = "2021-12-31"
 
@@ -30,11 +30,9 @@ class CourtRun:
     ``CourtRun.shared`` hands every report of a Spark application the same
     run for a folder, so the linked and clean tables, the category index,
     the model bundle and the fitted risks are built once and read by all of
-    them.  Like Spark's own file relations, inputs are assumed unchanged
-    within the application; ``CourtRun.forget`` drops a folder's run after
-    its tables change (as ``spark.catalog.refreshByPath`` does for cached
-    data).  Jobs that must write their stages use a fresh run, which then
-    becomes the shared one.
+    them.  A run is used only while the files of its source tables are the
+    same; after a change the next report starts a new one.  Jobs that must
+    write their stages use a fresh run, which then becomes the shared one.
     """
 
     _shared: dict[tuple[str, str, bool], "CourtRun"] = {}
@@ -42,14 +40,17 @@ class CourtRun:
     @classmethod
     def shared(cls, spark: SparkSession, data_dir: str, exact: bool = True) -> "CourtRun":
         key = (spark.sparkContext.applicationId, data_dir, exact)
-        if key not in cls._shared:
+        state = input_state(spark, data_dir, SOURCE_DATASETS)
+        if key not in cls._shared or cls._shared[key].state != state:
             cls._shared[key] = cls(spark, data_dir, exact=exact)
+            cls._shared[key].state = state
         return cls._shared[key]
 
     @classmethod
     def fresh(cls, spark: SparkSession, data_dir: str, exact: bool = True, report: bool = True) -> "CourtRun":
         """A new run that recomputes every stage, shared from now on."""
         run = cls(spark, data_dir, exact=exact, report=report)
+        run.state = input_state(spark, data_dir, SOURCE_DATASETS)
         cls._shared[(spark.sparkContext.applicationId, data_dir, exact)] = run
         return run
 
@@ -74,6 +75,7 @@ class CourtRun:
         self._work_dir = work_dir
         self.exact = exact
         self.report = report
+        self.state: tuple = ()
 
     @cached_property
     def work_dir(self) -> str:

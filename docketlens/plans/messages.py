@@ -128,7 +128,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message values of the categorical features that the fitted encoders never saw."""
     run = CourtRun.shared(spark, data_dir)
     valid = msg.valid_messages(_classified(spark, data_dir))
-    return unseen_categories(valid, run.bundle)
+    return unseen_categories(valid, run.category_index)
 
 
 def stream_batch_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,24 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docketlens.schemas import DATASET_FIELDS, SOURCE_DATASETS, dataset_schema
 
 RUN = ["fetch_run", "dataset"]
 PAGE = [*RUN, "page_offset"]
+_END = "end of page"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_array_length(pages: DataFrame) -> DataFrame:
-    """Add ``n_elements``: the body's array length, null when it is not a valid JSON array."""
-    return pages.withColumn("n_elements", F.json_array_length("body"))
+    """Add ``n_elements``: the body's array length, null when it is not a valid JSON array.
+
+    The body is read as the first element of an array that ends in a marker.
+    Only when nothing follows the body's own value is the marker the second.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    whole = (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == _END) & F.ltrim(F.get(wrapped, F.lit(0))).startswith("[")
+    return pages.withColumn("n_elements", F.when(whole, F.json_array_length("body")))
 
 
 def latest_good_pages(pages: DataFrame) -> DataFrame:
@@ -49,11 +56,16 @@ def pages_to_read(used: DataFrame) -> DataFrame:
 
 
 def parse_records(pages: DataFrame, dataset: str) -> DataFrame:
-    """Records of one dataset's pages with their page and position, typed by the declared schema."""
-    schema = T.ArrayType(dataset_schema(dataset))
+    """Records of one dataset's pages with their page and position, typed by the declared schema.
+
+    Each element is parsed on its own, so one that is not an object is left
+    out without its neighbours.
+    """
     return (pages.filter(F.col("dataset") == dataset)
-            .select(*PAGE, F.posexplode(F.from_json("body", schema)).alias("position", "record"))
-            .select(*PAGE, F.col("position").cast("int"), "record.*"))
+            .select(*PAGE, F.posexplode(F.from_json("body", "array<string>")).alias("position", "element"))
+            .filter(F.ltrim("element").startswith("{"))
+            .select(*PAGE, F.col("position").cast("int"), F.from_json("element", dataset_schema(dataset)).alias("record"))
+            .select(*PAGE, "position", "record.*"))
 
 
 def quarantined_pages(pages: DataFrame, used: DataFrame) -> DataFrame:

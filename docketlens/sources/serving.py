@@ -40,7 +40,9 @@ def serving_rows(view: DataFrame) -> DataFrame:
 def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table}/_manifest")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -75,12 +77,16 @@ def publish_version(rows: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS)
     return version
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published version of the table, with its ``bucket`` column."""
+def _published(spark: SparkSession, table: str):
     row = _current(spark, table)
     if row is None:
         raise FileNotFoundError(f"no published version of the serving table at {table}")
-    return spark.read.parquet(f"{table}/{row['folder']}")
+    return row
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published version of the table, with its ``bucket`` column."""
+    return spark.read.parquet(f"{table}/{_published(spark, table)['folder']}")
 
 
 def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,7 +100,8 @@ def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:
             .unionByName(kept.withColumn("source", F.lit("current"))))
 
 
-def lookup_one(serving: DataFrame, case_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The served row of one case, reading only that case's bucket."""
-    return serving.filter((F.col("bucket") == bucket_of(F.lit(case_id), buckets))
-                          & (F.col("case_id") == case_id))
+def lookup_one(spark: SparkSession, table: str, case_id: str) -> DataFrame:
+    """The served row of one case, reading only that case's bucket of the newest version."""
+    row = _published(spark, table)
+    return spark.read.parquet(f"{table}/{row['folder']}").filter(
+        (F.col("bucket") == bucket_of(F.lit(case_id), row["buckets"])) & (F.col("case_id") == case_id))

@@ -8,6 +8,7 @@ import uuid
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("docketlens")
 
@@ -17,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_state(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """What tells whether tables have changed: number, bytes, names and last change of their files."""
+    files = spark.read.format("binaryFile").load([f"{data_dir.rstrip('/')}/{name}.parquet" for name in names])
+    state = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return tuple(state.first())
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -90,10 +90,10 @@ def test_one_case_lookup_reads_one_bucket(spark, scratch_dir):
     assert store.publish_version(df.filter("case_id < '150000000250'"), table, buckets=16) == 2
     current = store.read_current(spark, table)
     assert current.count() == 250
-    hit = store.lookup_one(current, "150000000042", buckets=16)
+    hit = store.lookup_one(spark, table, "150000000042")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         hit.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(bucket" in out.getvalue()
     assert [tuple(r)[:6] for r in hit.collect()] == [rows[42]]
-    assert store.lookup_one(current, "150000000300", buckets=16).count() == 0
+    assert store.lookup_one(spark, table, "150000000300").count() == 0
