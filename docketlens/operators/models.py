@@ -28,7 +28,7 @@ from docketlens.operators.features import CategoryIndex, empty_feature_frame, fi
 
 SENTENCE_REG = 0.1
 SENTENCE_MAX_ITER = 1000
-SENTENCE_TOL = 1e-12
+SENTENCE_TOL = 1e-14
 RISK_REG = 0.001
 RISK_MAX_ITER = 10000
 RISK_TOL = 1e-12

@@ -68,6 +68,14 @@ def test_logistic_gradient_vanishes_and_mean_risk_is_label_rate(spark, fitted):
     active = sd > 0
     # Stationarity in standardized units, where the optimizer works.
     assert np.max(np.abs(grad[active] / sd[active])) < 1e-5
+    # Every coefficient equals the exact minimum, which Newton's method reaches from here.
+    exact, full = np.append(w[active], b), np.column_stack([x[:, active], np.ones(len(x))])
+    penalty = np.append(0.001 * sd[active] ** 2, 0)
+    for _ in range(20):
+        q = 1 / (1 + np.exp(-full @ exact))
+        hessian = (full.T * (q * (1 - q))) @ full / len(x) + np.diag(penalty)
+        exact = exact - np.linalg.solve(hessian, full.T @ (q - label) / len(x) + penalty * exact)
+    np.testing.assert_array_less(np.abs(w[active] - exact[:-1]), np.maximum(1e-3 * np.abs(exact[:-1]), 1e-5))
     m = training.calibration_moments(spark, data_dir).first()
     assert abs(m["mean_risk"] - m["label_rate"]) < 1e-4
     assert abs(m["mean_risk"] - p.mean()) < 1e-4
