@@ -104,3 +104,17 @@ def serving_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     change = (F.when(F.col("_in_prior").isNull(), F.lit("added"))
               .when(same, F.lit("unchanged")).otherwise(F.lit("updated")))
     return joined.select("case_id", change.alias("change"))
+
+
+def served_score_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each served score is a stream placeholder, older than the case's clean data, or current."""
+    def latest(target: str) -> F.Column:
+        return F.max(F.when(F.col("target") == target, F.col("written_at")))
+
+    written = read_table(spark, data_dir, "case_writes").groupBy("case_id").agg(
+        latest("serving").alias("served_at"), latest("clean").alias("cleaned_at"))
+    percentile, served_at = F.col("predicted_risk_percentile"), F.col("served_at")
+    status = (F.when(percentile.isNull(), None).when(percentile == "50", "placeholder").when(served_at.isNull(), None)
+              .when(served_at < F.col("cleaned_at"), "stale").otherwise("current"))
+    return (read_table(spark, data_dir, "served_cases").join(written, "case_id", "left")
+            .select("case_id", "predicted_risk_percentile", "served_at", "cleaned_at", status.alias("status")))

@@ -56,3 +56,17 @@ SELECT kafka_partition, kafka_offset, timezone('UTC', kafka_timestamp) AS kafka_
 FROM (SELECT *, max(kafka_timestamp) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM case_messages)
 WHERE kafka_timestamp < prior_max"""
+
+SERVED_SCORE_STALENESS_SQL = """
+WITH written AS (
+  SELECT case_id, max(written_at) FILTER (target = 'serving') AT TIME ZONE 'UTC' AS served_at,
+         max(written_at) FILTER (target = 'clean') AT TIME ZONE 'UTC' AS cleaned_at
+  FROM case_writes GROUP BY case_id)
+SELECT case_id, predicted_risk_percentile, served_at, cleaned_at,
+       CASE WHEN predicted_risk_percentile IS NULL THEN NULL
+            WHEN predicted_risk_percentile = '50' THEN 'placeholder'
+            WHEN served_at IS NULL THEN NULL
+            WHEN served_at < cleaned_at THEN 'stale'
+            ELSE 'current' END AS status
+FROM served_cases LEFT JOIN written USING (case_id)
+"""
