@@ -119,7 +119,9 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col:
     spans = []
     for order, rule in enumerate(rules):
         found = _spans(rule, order, F.col("text"))
-        spans.append(F.when(F.array_contains("kinds", rule.kind), found) if rule in indexed else found)
+        # The index can't tell documents without an id apart, so those are read by every rule.
+        wanted = F.array_contains("kinds", rule.kind) | F.col("doc_id").isNull()
+        spans.append(F.when(wanted, found) if rule in indexed else found)
     return read.select("doc_id", "text", F.sort_array(F.flatten(F.array_compact(F.array(*spans)))).alias("secrets"))
 
 
