@@ -94,7 +94,8 @@ def _choice_order() -> list[str]:
     return ["case_participant_id", "charge_version_id"] + rest
 
 
-def one_row_per_case(kept: DataFrame, carry: list[str] = ()) -> DataFrame:
+def one_row_per_case(kept: DataFrame, carry: list[str] = (), keys: list[str] = ("case_id",),
+                     prefer: list[str] = ()) -> DataFrame:
     """The representative charge of each case, and how many kept charges it has.
 
     The chosen row has the smallest participant id, then charge version id,
@@ -103,12 +104,14 @@ def one_row_per_case(kept: DataFrame, carry: list[str] = ()) -> DataFrame:
     aggregate: partial aggregation reduces each partition to one row per case
     before the shuffle, so a case with very many charges is never sorted or
     held whole in one task, and the result does not depend on row order.
+    Other ``keys`` choose per defendant, say; columns in ``prefer`` decide before
+    all others, the smallest value first.
     """
-    order = _choice_order()
-    chosen = F.min(F.struct(*order, *carry)).alias("_chosen")
-    return (kept.groupBy("case_id")
+    order = [c for c in _choice_order() if c not in keys]
+    chosen = F.min(F.struct(*prefer, *order, *carry)).alias("_chosen")
+    return (kept.groupBy(*keys)
             .agg(chosen, F.count(F.lit(1)).alias("n_rows"))
-            .select("case_id", "_chosen.*", "n_rows"))
+            .select(*keys, "_chosen.*", "n_rows"))
 
 
 def peer_thresholds(clean: DataFrame, p: float = 0.75, exact: bool = True,
@@ -129,13 +132,15 @@ class CleanTables:
 
 
 def clean_cases(linked: DataFrame, medians: dict[str, float] | None = None,
-                exact: bool = True, term_cap: float = 100.0, p: float = 0.75) -> CleanTables:
+                exact: bool = True, term_cap: float = 100.0, p: float = 0.75,
+                keys: list[str] = ("case_id",), longest_first: bool = False) -> CleanTables:
     """Run the cleaning steps over linked charge rows.
 
     Returns the clean table (one row per case, the linked columns typed and
     filled, plus ``nth_percentile``), the fill medians used and the kept
     charge rows.  The medians are collected once (four numbers) and enter the
-    plan as literals.
+    plan as literals.  With ``longest_first`` the charge with the longest
+    sentence represents each of ``keys``, charges without a term coming last.
     """
     parsed = with_parsed_numbers(linked)
     kept = parsed.filter("_kept")
@@ -143,7 +148,9 @@ def clean_cases(linked: DataFrame, medians: dict[str, float] | None = None,
         medians = collect_medians(fill_medians(median_inputs(kept), exact))
 
     carry = ["_age", "_count", "_bond", "_years"]
-    cases = fill_unknown(one_row_per_case(kept, carry))
+    ranked = kept.withColumns({"_no_years": F.col("_years").isNull(), "_shorter": -F.col("_years")})
+    prefer = ["_no_years", "_shorter"] if longest_first else []
+    cases = fill_unknown(one_row_per_case(ranked, carry, keys, prefer))
     typed = cases.withColumns({
         "age_at_incident": F.coalesce(F.col("_age").cast("double"),
                                       F.lit(medians["age_at_incident"])),

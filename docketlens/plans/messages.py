@@ -10,9 +10,9 @@ from docketlens.functions.scoring import score_text
 from docketlens.operators import clean as cleaning
 from docketlens.operators import messages as msg
 from docketlens.operators.models import RiskBundle
-from docketlens.operators.stream_scoring import score_messages, unseen_categories
+from docketlens.operators.stream_scoring import filled_category, score_messages, unseen_categories
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
-from docketlens.schemas import MESSAGE_FIELDS, SERVING_COLUMNS
+from docketlens.schemas import MESSAGE_FIELDS, PEER_GROUP, SERVING_COLUMNS
 from docketlens.sources.tables import materialize, new_work_dir, read_table
 from docketlens.streaming.case_stream import (
     PLACEHOLDER_DATE, CaseStreamJob, message_files_stream, preview_batches, run_to_end,
@@ -55,7 +55,8 @@ def publish_case_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     return materialize(out, f"{new_work_dir(spark, 'published')}/case_topic")
 
 
-def _run_stream(spark: SparkSession, data_dir: str, job: CaseStreamJob) -> CaseStreamJob:
+def run_stream(spark: SparkSession, data_dir: str, job: CaseStreamJob) -> CaseStreamJob:
+    """Let a job consume the message topic to its present end."""
     stream = message_files_stream(spark, data_dir, file_glob="case_messages.parquet")
     run_to_end(job, stream, f"{job.out_dir}/_checkpoint")
     return job
@@ -68,7 +69,7 @@ def stream_cases_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     long-running deployment starts ``CaseStreamJob.start`` with its default
     2-second micro-batch trigger on a Kafka subscription.
     """
-    job = _run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
+    job = run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
     rows = job.serving_rows()
     return rows if rows is not None else spark.createDataFrame(
         [], ", ".join(f"{c} string" for c in SERVING_COLUMNS))
@@ -76,7 +77,7 @@ def stream_cases_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over the consumed stream: messages, valid, rejects by reason, cases, re-sends."""
-    job = _run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
+    job = run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
     log = job.read("messages")
     totals = log.agg(
         F.count(F.lit(1)).alias("messages"),
@@ -87,7 +88,8 @@ def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.crossJoin(msg.resent_count(log))
 
 
-def _scoring_job(spark: SparkSession, bundle_path: str) -> CaseStreamJob:
+def scoring_job(spark: SparkSession, bundle_path: str, out_dir: str) -> CaseStreamJob:
+    """The stream job that writes real scores, from models loaded once."""
     bundle = RiskBundle.load(spark, bundle_path)
 
     def to_rows(valid: DataFrame) -> DataFrame:
@@ -101,19 +103,42 @@ def _scoring_job(spark: SparkSession, bundle_path: str) -> CaseStreamJob:
             F.lit(PLACEHOLDER_DATE).alias("received_date"), "judge",
             score_text(F.col("predicted_risk_percentile")).alias("predicted_risk_percentile"))
 
-    return CaseStreamJob(new_work_dir(spark, "scoring-stream"), to_rows)
+    return CaseStreamJob(out_dir, to_rows)
 
 
 def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving messages with the saved models; the latest scored row per case."""
     run = CourtRun.shared(spark, data_dir)
     run.bundle
-    job = _run_stream(spark, data_dir, _scoring_job(spark, f"{run.work_dir}/bundle"))
+    job = run_stream(spark, data_dir, scoring_job(spark, f"{run.work_dir}/bundle", new_work_dir(spark, "scoring-stream")))
     rows = job.latest_rows(["risk", "score", "flagged"])
     return rows.select("case_id", "kafka_offset", "risk", F.col("score").alias("predicted_risk_percentile"),
                        "flagged")
 
 
+def stream_sentence_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each arriving case may expect: its peers' mean sentence, the predicted one and its risk score."""
+    run = CourtRun.shared(spark, data_dir)
+    run.bundle
+    bundle = RiskBundle.load(spark, f"{run.work_dir}/bundle")
+    means = materialize(run.clean.groupBy(*PEER_GROUP).agg(F.avg("commitment_term").alias("mean_commitment_term")),
+                        run.output_dir("peer_means"))
+    peers = means.withColumnsRenamed({c: f"_peer_{c}" for c in PEER_GROUP})
+    values = ["mean_commitment_term", "expected_value", "predicted_risk_percentile"]
+
+    def to_rows(valid: DataFrame) -> DataFrame:
+        cells = valid.withColumns({"_own_category": filled_category("offense_category"),
+                                   "_own_title": filled_category("disposition_charged_offense_title")})
+        scored = bundle.expected_value(score_messages(cells, bundle))
+        same = ((F.col("charge_count") == F.col("_peer_charge_count"))
+                & (F.col("_own_category") == F.col("_peer_offense_category"))
+                & (F.col("_own_title") == F.col("_peer_disposition_charged_offense_title")))
+        return scored.join(peers, same, "left").select(*msg.TOPIC_ID, "kafka_timestamp", "case_id", *values)
+
+    job = run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "outlook-stream"), to_rows))
+    return job.latest_rows(values).select("case_id", *values)
+
+
 def stream_latest_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk band each streamed case currently shows."""
     from docketlens.functions.scoring import comparison_pct, risk_band

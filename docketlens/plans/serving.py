@@ -7,42 +7,55 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.scoring import comparison_pct, risk_band, score_from_text
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
-from docketlens.plans.messages import stream_cases_to_serving
+from docketlens.plans.messages import run_stream, scoring_job, stream_cases_to_serving
 from docketlens.plans.training import _batch_view
 from docketlens.schemas import SERVING_COLUMNS
-from docketlens.sources import serving
-from docketlens.sources.tables import materialize, read_table
+from docketlens.sources import portal, serving
+from docketlens.sources.tables import lasting_dir, materialize, new_work_dir, read_table
+from docketlens.streaming.case_stream import CaseStreamJob
 
 VALUE_CELLS = [c for c in SERVING_COLUMNS if c != "case_id"]
 
 
 def load_serving_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Replace the serving table with the scored batch view, as all-text cells."""
-    run = CourtRun.shared(spark, data_dir)
-    table = run.output_dir("serving")
-    serving.publish_version(serving.serving_rows(_batch_view(run, cutoff)), table)
+    table = lasting_dir(spark, data_dir, "serving")
+    serving.publish_version(serving.serving_rows(_batch_view(CourtRun.shared(spark, data_dir), cutoff)), table)
     return serving.read_current(spark, table).drop("bucket")
 
 
 def refresh_serving_table(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Apply a newer batch view to the served rows: rescored cases replaced whole, others kept."""
-    run = CourtRun.shared(spark, data_dir)
+    return _refresh_from(CourtRun.shared(spark, data_dir), data_dir, cutoff)
+
+
+def _refresh_from(run: CourtRun, data_dir: str, cutoff: str) -> DataFrame:
     updates = serving.serving_rows(_batch_view(run, cutoff))
-    refreshed = materialize(serving.refresh(read_table(spark, data_dir, "served_cases"), updates),
+    refreshed = materialize(serving.refresh(read_table(run.spark, data_dir, "served_cases"), updates),
                             run.output_dir("refreshed"))
-    serving.publish_version(refreshed.drop("source"), run.output_dir("serving"))
+    serving.publish_version(refreshed.drop("source"), lasting_dir(run.spark, data_dir, "serving"))
     return refreshed
 
 
-def _lookups(requests: DataFrame, served: DataFrame) -> DataFrame:
-    cells = served.select(F.col("case_id").alias("_served_id"), *VALUE_CELLS)
+def refresh_from_portal_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The whole refresh: add the records of newly fetched pages to the sources, then link, clean, fit, score and serve."""
+    folder = new_work_dir(spark, "portal-refresh")
+    landed = portal.ingest_pages(read_table(spark, data_dir, "portal_pages"), f"{folder}/landed")
+    for dataset, records in landed.items():
+        known = read_table(spark, data_dir, dataset)
+        materialize(known.unionByName(records.select(known.columns)), f"{folder}/{dataset}.parquet")
+    return _refresh_from(CourtRun(spark, folder), data_dir, cutoff)
+
+
+def _lookups(requests: DataFrame, served: DataFrame, carry: list[str] = ()) -> DataFrame:
+    cells = served.select(F.col("case_id").alias("_served_id"), *VALUE_CELLS, *carry)
     joined = requests.join(cells, F.col("case_id_text") == F.col("_served_id"), "left")
     found = F.col("_served_id").isNotNull()
     score = score_from_text(F.col("predicted_risk_percentile"))
     out = joined.select(
         "request_id", "case_id_text", found.alias("found"),
         *[F.coalesce(F.col(c), F.lit("N/A")).alias(c) for c in VALUE_CELLS],
-        "requested_at")
+        "requested_at", *carry)
     return out.withColumns({
         "score": score,
         "band": risk_band(score),
@@ -78,11 +91,32 @@ def risk_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          risk_band(score).alias("band"), comparison_pct(score).alias("comparison_pct"))
 
 
-def merged_view(prior: DataFrame, stream_rows: DataFrame) -> DataFrame:
+def merged_view(prior: DataFrame, stream_rows: DataFrame, prior_name: str = "prior") -> DataFrame:
     """Latest row per case: a stream row whole when there is one, else the prior row."""
     kept = prior.select(*SERVING_COLUMNS).join(stream_rows.select("case_id"), "case_id", "left_anti")
     return (stream_rows.select(*SERVING_COLUMNS).withColumn("source", F.lit("stream"))
-            .unionByName(kept.withColumn("source", F.lit("prior"))))
+            .unionByName(kept.withColumn("source", F.lit(prior_name))))
+
+
+def served_now(spark: SparkSession, table: str, case_id: str | None = None) -> DataFrame:
+    """The serving table, or one case of it, as loaded last and written over by the stream since."""
+    loaded = serving.read_current(spark, table) if case_id is None else serving.lookup_one(spark, table, case_id)
+    streamed = CaseStreamJob(serving.upsert_log(spark, table)).serving_rows()
+    if streamed is None:
+        return loaded.select(*SERVING_COLUMNS, F.lit("batch").alias("source"))
+    if case_id is not None:
+        streamed = streamed.filter(F.col("case_id") == case_id)
+    return merged_view(loaded, streamed, "batch")
+
+
+def serve_batch_and_stream_lookups(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Load batch scores, let the stream write its scores into the same table, and answer every lookup from it."""
+    load_serving_table(spark, data_dir, cutoff)
+    table, run = lasting_dir(spark, data_dir, "serving"), CourtRun.shared(spark, data_dir)
+    run_stream(spark, data_dir, scoring_job(spark, f"{run.work_dir}/bundle", serving.upsert_log(spark, table)))
+    answers = _lookups(read_table(spark, data_dir, "lookup_requests"), served_now(spark, table), ["source"])
+    return answers.select("request_id", "case_id_text", "found", "source", "offense_category", "offense_title",
+                          "received_date", "judge", "score", "band")
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:

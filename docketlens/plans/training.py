@@ -18,7 +18,7 @@ from docketlens.operators.models import RiskBundle, coefficient_table
 from docketlens.operators.percentiles import approx_percentile, empirical_percentile
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
 from docketlens.sources.serving import serving_rows, publish_version, read_current
-from docketlens.sources.tables import log, materialize
+from docketlens.sources.tables import lasting_dir, log, materialize
 
 
 def fit_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def full_batch_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     run = CourtRun.fresh(spark, data_dir)
     run.category_table
     view = _batch_view(run, cutoff)
-    table = run.output_dir("serving")
+    table = lasting_dir(spark, data_dir, "serving")
     publish_version(serving_rows(view), table)
     for row in stage_count_table(run, cutoff).collect():
         log.info("stage %s: %d rows", row["stage"], row["n"])

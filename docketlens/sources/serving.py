@@ -89,6 +89,11 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/{_published(spark, table)['folder']}")
 
 
+def upsert_log(spark: SparkSession, table: str) -> str:
+    """Where a stream logs the rows that it writes over the newest version; every new version starts without any."""
+    return f"{table}/{_published(spark, table)['folder']}-upserts"
+
+
 def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace the rows of updated cases whole and keep every other current row.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import tempfile
 import uuid
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +50,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The folder of an output that later runs and sessions over the same data find again."""
+    return f"{work_root(spark)}/{purpose}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 label: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing it, and read it back.
