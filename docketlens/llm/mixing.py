@@ -37,48 +37,55 @@ def tempered_shares(cells: DataFrame, dimension: str, exponent: float) -> DataFr
     return totals.select(dimension, (F.col("raised") / F.sum("raised").over(Window.partitionBy())).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 20, tolerance: float = 1e-3) -> DataFrame:
+def _off_target(cells: DataFrame, dimensions: list[str]) -> float:
+    """How far, as a part of it, a sum of weights is from its target at most."""
+    off = [cells.groupBy(d).agg(F.abs(F.sum("weight") / F.first(f"{d}_target") - 1).alias("off")).select("off") for d in dimensions]
+    return reduce(DataFrame.union, off).agg(F.max("off")).first()[0] or 0.0
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 20, tolerance: float = 1e-3,
+         keep_share: float | None = None) -> DataFrame:
     """``cells`` with ``weight``: token shares scaled until each dimension's sums meet its target shares.
 
     ``cells`` has one row for each combination of values, with its ``tokens``;
     ``targets`` has (value, target) for each dimension.  Stops when no sum is
     further from its target than ``tolerance`` of it, or after ``passes``.
+
+    With ``keep_share``, that share of all tokens is to be drawn by weight, so no
+    weight may ask for more tokens than its cell has.  Where the targets can't be
+    met so, the share is lowered until they can.  The column ``kept`` has it.
     """
     for dimension, target in targets.items():
         cells = cells.join(target.withColumnRenamed("target", f"{dimension}_target"), dimension)
-    cells = cells.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
-    for _ in range(passes):
-        for dimension in targets:
-            total = F.sum("weight").over(Window.partitionBy(dimension))
-            cells = cells.withColumn("weight", F.col("weight") * F.col(f"{dimension}_target") / total)
-        cells = cells.checkpoint()
-        off = [cells.groupBy(d).agg(F.abs(F.sum("weight") / F.first(f"{d}_target") - 1).alias("off")) for d in targets]
-        worst = reduce(DataFrame.union, [o.select("off") for o in off]).agg(F.max("off")).first()[0]
-        if worst is None or worst <= tolerance:
-            break
-    return cells
-
-
-def sampling_rates(cells: DataFrame, keep_share: float) -> DataFrame:
-    """``cells`` with ``probability``, in proportion to weight over tokens and at most 1.
-
-    The proportion is set so that ``keep_share`` of all tokens is kept on average.
-    """
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    scale, ratio = keep_share * total, F.col("weight") / F.col("tokens")
-    for _ in range(30):
-        rate = F.least(ratio * scale, F.lit(1.0))
-        kept = cells.agg(F.sum(F.col("tokens") * rate)).first()[0] or 0
-        if kept >= 0.999 * keep_share * total:
-            break
-        scale *= keep_share * total / kept
-    return cells.withColumn("probability", F.least(ratio * scale, F.lit(1.0)))
+    share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy())
+    cells = cells.withColumns({"share": share, "free": share, "weight": share}).checkpoint()
+    kept = keep_share
+    if kept:  # a value can't have more than all of its tokens
+        most = [cells.groupBy(d).agg((F.sum("share") / F.first(f"{d}_target")).alias("most")).select("most") for d in targets]
+        least = reduce(DataFrame.union, most).agg(F.min("most")).first()[0]
+        kept = min(kept, 0.98 * least) if least else kept
+    while True:
+        bound = F.col("share") / kept if kept else F.lit(float("inf"))
+        for _ in range(passes):
+            for dimension in targets:
+                total = F.sum(F.least("free", bound)).over(Window.partitionBy(dimension))
+                cells = cells.withColumn("free", F.col("free") * F.col(f"{dimension}_target") / total)
+            cells = cells.withColumn("weight", F.least("free", bound)).checkpoint()
+            off = _off_target(cells, list(targets))
+            if off <= tolerance:
+                break
+        if off <= tolerance or not kept or cells.where(F.col("free") > bound).isEmpty():
+            return cells.drop("share", "free").withColumn("kept", F.lit(kept).cast("double"))
+        kept *= 0.9
 
 
 def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0.7, seed: int = 7) -> DataFrame:
     """Sampling probability and outcome of every document.
 
-    Returns (doc_id, source, lang, topic, n_tokens, probability, selected).
+    Returns (doc_id, source, lang, topic, n_tokens, probability, selected), and
+    for its source, language and topic the target share and the share reached on
+    average.  ``keep_share`` of all tokens are kept, or fewer if a value has too
+    few tokens for its target otherwise.
     Tokens are counted as words.  Null sources and languages form values of
     their own; documents without words are kept, as they weigh nothing.  The
     draw depends on the id and the seed only, so it can be repeated.
@@ -89,9 +96,14 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0
                         F.coalesce("lang", F.lit("")).alias("lang"), topic_of(F.lower(text)).alias("topic"),
                         words.alias("n_tokens")).checkpoint()
     cells = named.where("n_tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    raked = rake(cells, {d: tempered_shares(cells, d, exponent) for d in DIMENSIONS})
-    rates = sampling_rates(raked, keep_share).select(*DIMENSIONS, "probability").checkpoint()
+    raked = rake(cells, {d: tempered_shares(cells, d, exponent) for d in DIMENSIONS}, keep_share=keep_share)
+    tokens = F.sum("tokens").over(Window.partitionBy())
+    reached = {f"{d}_reached": F.sum("weight").over(Window.partitionBy(d)) / F.sum("weight").over(Window.partitionBy())
+               for d in DIMENSIONS}
+    shares = [f"{d}_{kind}" for d in DIMENSIONS for kind in ("target", "reached")]
+    rates = raked.withColumns(reached | {"probability": F.least(F.lit(1.0), F.col("weight") * F.col("kept") * tokens / F.col("tokens"))})
+    rates = rates.select(*DIMENSIONS, "probability", *shares).checkpoint()
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     rate = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(1.0)
     return named.join(rates, list(DIMENSIONS), "left").select(
-        "doc_id", "source", "lang", "topic", "n_tokens", rate.alias("probability"), (drawn < rate).alias("selected"))
+        "doc_id", "source", "lang", "topic", "n_tokens", rate.alias("probability"), (drawn < rate).alias("selected"), *shares)
