@@ -8,8 +8,8 @@ over tokens.
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +37,21 @@ def tempered_shares(cells: DataFrame, dimension: str, exponent: float) -> DataFr
     return totals.select(dimension, (F.col("raised") / F.sum("raised").over(Window.partitionBy())).alias("target"))
 
 
-def _off_target(cells: DataFrame, dimensions: list[str]) -> float:
-    """How far, as a part of it, a sum of weights is from its target at most."""
-    off = [cells.groupBy(d).agg(F.abs(F.sum("weight") / F.first(f"{d}_target") - 1).alias("off")).select("off") for d in dimensions]
-    return reduce(DataFrame.union, off).agg(F.max("off")).first()[0] or 0.0
+def _bounded(share: np.ndarray, groups: list[tuple[np.ndarray, np.ndarray]], bound: np.ndarray, passes: int,
+             tolerance: float) -> tuple[np.ndarray, float]:
+    """Weights below ``bound`` in proportion to factors of each dimension, and how far a sum is from its target at most."""
+    free, off = share.copy(), np.inf
+    for _ in range(passes):
+        for codes, target in groups:
+            free *= (target / np.bincount(codes, np.minimum(free, bound)))[codes]
+        weight = np.minimum(free, bound)
+        off = max(float(np.abs(np.bincount(codes, weight) / target - 1).max()) for codes, target in groups)
+        if off <= tolerance:
+            break
+    return np.minimum(free, bound), off
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 20, tolerance: float = 1e-3,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 500, tolerance: float = 1e-3,
          keep_share: float | None = None) -> DataFrame:
     """``cells`` with ``weight``: token shares scaled until each dimension's sums meet its target shares.
 
@@ -54,29 +62,34 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 20, tole
     With ``keep_share``, that share of all tokens is to be drawn by weight, so no
     weight may ask for more tokens than its cell has.  Where the targets can't be
     met so, the share is lowered until they can.  The column ``kept`` has it.
+    The cells are few, one for each combination, and are worked on in the driver.
     """
     for dimension, target in targets.items():
         cells = cells.join(target.withColumnRenamed("target", f"{dimension}_target"), dimension)
-    share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy())
-    cells = cells.withColumns({"share": share, "free": share, "weight": share}).checkpoint()
+    table = cells.toArrow()
+    if not table.num_rows:
+        return cells.withColumns({"weight": F.lit(0.0), "kept": F.lit(keep_share).cast("double")})
+    share = table["tokens"].to_numpy().astype(float)
+    share /= share.sum()
+    groups = []
+    for dimension in targets:
+        codes = table[dimension].combine_chunks().dictionary_encode().indices.to_numpy()
+        target = np.zeros(codes.max() + 1)
+        target[codes] = table[f"{dimension}_target"].to_numpy()
+        groups.append((codes, target))
+    weight, off = _bounded(share, groups, np.full(len(share), np.inf), passes, tolerance)
     kept = keep_share
-    if kept:  # a value can't have more than all of its tokens
-        most = [cells.groupBy(d).agg((F.sum("share") / F.first(f"{d}_target")).alias("most")).select("most") for d in targets]
-        least = reduce(DataFrame.union, most).agg(F.min("most")).first()[0]
-        kept = min(kept, 0.98 * least) if least else kept
-    while True:
-        bound = F.col("share") / kept if kept else F.lit(float("inf"))
-        for _ in range(passes):
-            for dimension in targets:
-                total = F.sum(F.least("free", bound)).over(Window.partitionBy(dimension))
-                cells = cells.withColumn("free", F.col("free") * F.col(f"{dimension}_target") / total)
-            cells = cells.withColumn("weight", F.least("free", bound)).checkpoint()
-            off = _off_target(cells, list(targets))
-            if off <= tolerance:
+    if keep_share and (weight * keep_share > share).any():
+        least, free = float((share / weight).min()), weight  # the share that these weights allow
+        while kept > least:
+            weight, far = _bounded(share, groups, share / kept, passes, tolerance)
+            if far <= max(off, tolerance):
                 break
-        if off <= tolerance or not kept or cells.where(F.col("free") > bound).isEmpty():
-            return cells.drop("share", "free").withColumn("kept", F.lit(kept).cast("double"))
-        kept *= 0.9
+            kept *= 0.98
+        else:
+            weight, kept = free, least
+    return cells.sparkSession.createDataFrame(
+        table.append_column("weight", pa.array(weight)).append_column("kept", pa.array([kept] * len(weight), pa.float64())))
 
 
 def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0.7, seed: int = 7) -> DataFrame:
