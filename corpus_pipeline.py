@@ -2,7 +2,8 @@
 
 Every stage is a function ``(spark, docs, data_dir) -> DataFrame`` over all the
 documents that the stage before it kept.  All but the last return documents
-with their original columns.  Document ids are taken to be unique.
+with their original columns and a key of each row, ``row_key``.  Stages join on
+that key, as ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -15,26 +16,43 @@ from docketlens.llm.labelled import labelled_sample
 from docketlens.llm.queries import DECISION, TRAINING_ROWS
 from docketlens.sources.tables import materialize, new_work_dir, read_table
 
+ROW = "row_key"
+
+
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written before use, as the numbers would change when they are computed again."""
+    if ROW in docs.columns:
+        return docs
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), new_work_dir(spark, "rows"))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier learned from the labelled ones doesn't find toxic."""
-    labels = read_table(spark, data_dir, "labels")
-    scores = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", TRAINING_ROWS)).score(docs)
-    return docs.join(scores.where(F.col("score") >= DECISION).select("doc_id"), "doc_id", "left_anti")
+    docs, labels = keyed(spark, docs), read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", TRAINING_ROWS))
+    scores = model.score(docs.withColumn("doc_id", F.col(ROW)))
+    toxic = scores.where(F.col("score") >= DECISION).select(F.col("doc_id").alias(ROW))
+    return docs.join(toxic, ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of every group of near duplicates; one without an id only if none has any."""
+    docs = keyed(spark, docs)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3, id_col=ROW)
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = members.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with each secret in their texts replaced by its kind; ``n_chars`` follows the text."""
-    found = secret_scan.find_secrets(docs)
+    docs = keyed(spark, docs)
+    found = secret_scan.find_secrets(docs, id_col=ROW)
     secrets = F.col("secrets")
-    clean = found.select("doc_id", F.when(F.size(secrets) > 0, secret_scan.redacted(F.col("text"), secrets)).alias("redacted"))
-    changed = docs.join(clean.where("redacted is not null"), "doc_id", "left")
+    clean = found.select(F.col("doc_id").alias(ROW),
+                         F.when(F.size(secrets) > 0, secret_scan.redacted(F.col("text"), secrets)).alias("redacted"))
+    changed = docs.join(clean.where("redacted is not null"), ROW, "left")
     return changed.withColumns({
         "text": F.coalesce("redacted", "text"),
         "n_chars": F.when(F.col("redacted").isNotNull(), F.length("redacted").cast("long")).otherwise(F.col("n_chars")),
@@ -43,7 +61,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
-    return docs.join(mixing.mix_to_targets(docs).where("selected").select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(spark, docs)
+    drawn = mixing.mix_to_targets(docs, id_col=ROW).where("selected").select(F.col("doc_id").alias(ROW))
+    return docs.join(drawn, ROW, "left_semi").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

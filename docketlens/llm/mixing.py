@@ -92,7 +92,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = 500, tol
         table.append_column("weight", pa.array(weight)).append_column("kept", pa.array([kept] * len(weight), pa.float64())))
 
 
-def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0.7, seed: int = 7) -> DataFrame:
+def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0.7, seed: int = 7,
+                   id_col: str = "doc_id") -> DataFrame:
     """Sampling probability and outcome of every document.
 
     Returns (doc_id, source, lang, topic, n_tokens, probability, selected), and
@@ -101,11 +102,13 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0
     few tokens for its target otherwise.
     Tokens are counted as words.  Null sources and languages form values of
     their own; documents without words are kept, as they weigh nothing.  The
-    draw depends on the id and the seed only, so it can be repeated.
+    draw depends on ``doc_id``, the text and the seed only, so it can be repeated,
+    and documents without an id or with the same one are drawn each on their own.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.size(split_words(text)).cast("long")
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"),
+    drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), drawn.alias("drawn"), F.coalesce("source", F.lit("")).alias("source"),
                         F.coalesce("lang", F.lit("")).alias("lang"), topic_of(F.lower(text)).alias("topic"),
                         words.alias("n_tokens")).checkpoint()
     cells = named.where("n_tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
@@ -116,7 +119,6 @@ def mix_to_targets(docs: DataFrame, exponent: float = 0.7, keep_share: float = 0
     shares = [f"{d}_{kind}" for d in DIMENSIONS for kind in ("target", "reached")]
     rates = raked.withColumns(reached | {"probability": F.least(F.lit(1.0), F.col("weight") * F.col("kept") * tokens / F.col("tokens"))})
     rates = rates.select(*DIMENSIONS, "probability", *shares).checkpoint()
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     rate = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(1.0)
     return named.join(rates, list(DIMENSIONS), "left").select(
-        "doc_id", "source", "lang", "topic", "n_tokens", rate.alias("probability"), (drawn < rate).alias("selected"), *shares)
+        "doc_id", "source", "lang", "topic", "n_tokens", rate.alias("probability"), (F.col("drawn") < rate).alias("selected"), *shares)
