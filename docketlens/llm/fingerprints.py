@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 #: Samples of a fingerprint; its likeness is off by at most 0.044 in two of three cases.
 SAMPLES = 128
 #: Rows of random numbers.  Words that share a row are told apart by their hashes.
-ROWS = 1 << 16
+ROWS = 1 << 14
 #: Words weighed at once, and fingerprints that a worker keeps for repeated texts.
-BLOCK = 4096
-KEPT_TEXTS = 40_000
+BLOCK = 1024
+KEPT_TEXTS = 24_000
 
 
 class WeightedSampler:
@@ -33,9 +33,9 @@ class WeightedSampler:
     def __init__(self, samples: int = SAMPLES, seed: int = 42):
         rng = np.random.default_rng(seed)
         self.samples = samples
-        self._rate = rng.gamma(2.0, 1.0, (ROWS, samples)).astype(np.float32)
+        self._rate = rng.standard_gamma(2.0, (ROWS, samples), np.float32)
         self._shift = rng.random((ROWS, samples), np.float32)
-        self._level = np.log(rng.gamma(2.0, 1.0, (ROWS, samples))).astype(np.float32) - self._rate
+        self._level = np.log(rng.standard_gamma(2.0, (ROWS, samples), np.float32)) - self._rate
         self._kept: OrderedDict[bytes, str] = OrderedDict()
 
     def _draw(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
