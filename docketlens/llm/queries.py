@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.llm import (bpe, embedding_links, language, mixing, passages, quality_rules, ranking, secret_scan,
-                            simhash, toxicity)
+from docketlens.llm import (bpe, collocations, embedding_links, language, mixing, passages, quality_rules, ranking,
+                            secret_scan, simhash, token_alignment, toxicity)
 from docketlens.llm.labelled import labelled_sample
 from docketlens.sources.tables import read_table
 
@@ -91,3 +91,17 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on so that sources, languages and topics meet their target shares."""
     return mixing.mix_to_targets(read_table(spark, data_dir, "documents"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the links between them are."""
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(),
+                                              token_alignment.read_piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), min_count=10, top=2000)
