@@ -16,6 +16,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from docketlens.sources.tables import materialize, new_work_dir
 SENT_PAIRS = 300_000
 #: Pairs of a group from which equal ones are counted before they are paired.
 LARGE_GROUP = 64
+#: Tokens compared one by one before their number is doubled; most one-to-one stretches are shorter.
+NEAR = 16
 
 _LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 _SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:long>>"
@@ -45,18 +49,23 @@ def token_groups(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, in
     i = j = 0
     total = len(ends_a)
     while i < total:
-        k, step = 0, 1
-        while i + k < total and ends_a[i + k:i + k + step] == ends_b[j + k:j + k + step]:
-            k += step
-            step *= 2
-        while step > 1 and i + k < total:
-            step //= 2
-            if ends_a[i + k:i + k + step] == ends_b[j + k:j + k + step]:
+        k, shift = i, j - i
+        near = min(i + NEAR, total)
+        while k < near and ends_a[k] == ends_b[k + shift]:
+            k += 1
+        if k == near:
+            step = NEAR
+            while k < total and ends_a[k:k + step] == ends_b[k + shift:k + shift + step]:
                 k += step
-        if k:
-            k = min(k, total - i)
-            yield i, i + k, j, j + k
-            i, j = i + k, j + k
+                step *= 2
+            while step > 1 and k < total:
+                step //= 2
+                if ends_a[k:k + step] == ends_b[k + shift:k + shift + step]:
+                    k += step
+            k = min(k, total)
+        if k > i:
+            yield i, k, j, k + shift
+            i, j = k, k + shift
             continue
         p, q = i, j
         while ends_a[p] != ends_b[q]:
@@ -77,10 +86,13 @@ class TokenAligner:
         ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._a = tiktoken.Encoding("alignment", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._lengths[list(ranks.values())] = [len(t) for t in ranks]
+        self._lengths = [0] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self._lengths[i] = len(token)
+        self._names_a = [f"{i}|" for i in range(len(self._lengths))]
         self._pieces = [self._piece_bytes(self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
-        self._piece_lengths = np.array([len(p) for p in self._pieces], np.int64)
+        self._piece_lengths = [len(p) for p in self._pieces]
+        self._names_b = list(map(str, range(len(self._pieces))))
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
@@ -98,8 +110,8 @@ class TokenAligner:
         if not text or b"".join(map(self._pieces.__getitem__, pieces)) != whole:
             return None
         tokens = self._a.encode_ordinary(" " + text)
-        ends_a = np.cumsum(self._lengths[tokens]).tolist()
-        ends_b = np.cumsum(self._piece_lengths[pieces]).tolist()
+        ends_a = list(accumulate(map(self._lengths.__getitem__, tokens)))
+        ends_b = list(accumulate(map(self._piece_lengths.__getitem__, pieces)))
         if ends_a[-1] != len(whole):
             return None
         listed, left, right, n_groups = [], [], [], 0
@@ -109,7 +121,7 @@ class TokenAligner:
             some_a, some_b = tokens[i:i_end], pieces[j:j_end]
             if ends_a[i] == ends_b[j]:
                 n_groups += len(some_a)
-                listed += [f"{a}|{b}" for a, b in zip(some_a, some_b)]
+                listed += map(add, map(self._names_a.__getitem__, some_a), map(self._names_b.__getitem__, some_b))
                 left += some_a
                 right += some_b
                 continue
