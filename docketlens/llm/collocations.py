@@ -22,12 +22,12 @@ from docketlens.sources.tables import materialize, new_work_dir
 
 MAX_WORDS = 3
 #: Words whose hashes a worker keeps, and fingerprints that it gathers before it sends them, at most.
-KEPT_WORDS = 500_000
-GATHERED = 2_000_000
+KEPT_WORDS = 150_000
+GATHERED = 1_000_000
 #: Words whose runs are hashed at once.
 SLICE = 1 << 18
 #: Bytes of text to each block of fingerprints; a task merges one block of a language at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Shared fingerprints that are looked up in one pass over the texts at most.
 LOOKED_UP = 100_000
 
@@ -77,7 +77,7 @@ class WordRuns:
                 first, second = ((p[starts + n] - p[starts]) * i[starts] for p, i in zip(prefixes, _INVERSES))
                 # The leading bits of a product depend on all of its bits: they become the fingerprint's last ones.
                 first = (first + np.uint64(n)) * np.uint64(_BASES[1])
-                yield n, at + starts, (first ^ (first >> np.uint64(32))) & self._mask, (second >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                yield n, at + starts, (first ^ (first >> np.uint64(32))) & self._mask, (second >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
 
 
 def merged(parts: list[Prints]) -> Prints:
@@ -89,7 +89,7 @@ def merged(parts: list[Prints]) -> Prints:
     prints, seconds = prints[order], seconds[order]
     starts = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1])))
     low, high = np.minimum.reduceat(seconds, starts), np.maximum.reduceat(seconds, starts)
-    return (prints[starts], np.add.reduceat(counts[order], starts), np.where(low == high, low, 0).astype(np.uint32),
+    return (prints[starts], np.add.reduceat(counts[order], starts), np.where(low == high, low, 0).astype(np.uint16),
             np.minimum.reduceat(pointers[order], starts))
 
 
@@ -107,21 +107,26 @@ def _by_language(rows: Iterator[pa.RecordBatch], size: int = 1024) -> Iterator[t
 
 
 _PACKED = "block int, lang string, words long, prints binary, counts binary, seconds binary, pointers binary"
-_TYPES = (np.uint64, np.int64, np.uint32, np.int64)
+_TYPES = (np.uint64, np.int64, np.uint16, np.uint32)
 
 
 def _packed(gathered: dict[str, list[Prints]], n_words: dict[str, int], blocks: int) -> pa.RecordBatch:
-    """The merged fingerprints of each language in blocks; the first block of a language carries its number of words."""
+    """The merged fingerprints of each language in blocks; the first block of a language carries its number of words.
+
+    Fingerprints that occur once come last in their block and leave out their counts.
+    """
     rows = []
     for lang, parts in gathered.items():
         found = merged(parts)
         block = (found[0] % np.uint64(blocks)).astype(np.int64)
-        order = np.argsort(block)
+        single = found[1] == 1
+        order = np.lexsort((single, block))
         edges = np.searchsorted(block[order], np.arange(blocks + 1))
         words = n_words[lang]
         for k in np.flatnonzero(np.diff(edges)).tolist():
             chosen = order[edges[k]:edges[k + 1]]
-            rows.append((k, lang, words, *(column[chosen].tobytes() for column in found)))
+            prints, counts, seconds, pointers = (column[chosen] for column in found)
+            rows.append((k, lang, words, prints.tobytes(), counts[counts > 1].tobytes(), seconds.tobytes(), pointers.tobytes()))
             words = 0
     types = [pa.int32(), pa.string(), pa.int64(), *[pa.binary()] * 4]
     names = ["block", "lang", "words", "prints", "counts", "seconds", "pointers"]
@@ -137,7 +142,7 @@ def _frequent_prints(texts: DataFrame, min_count: int, bits: int) -> DataFrame:
         runs, gathered, n_words, size = WordRuns(bits), {}, {}, 0
         for lang, some, pointers in _by_language(rows):
             split = [words_of(t) for t in some]
-            pointer = np.repeat(np.array(pointers, np.int64), [len(w) for w in split])
+            pointer = np.repeat(np.array(pointers, np.uint32), [len(w) for w in split])
             for n, starts, prints, seconds in runs.of([w for words in split for w in words]):
                 part = merged([(prints, np.ones(len(prints), np.int64), seconds, pointer[starts])])
                 gathered.setdefault(lang, []).append(part)
@@ -153,6 +158,7 @@ def _frequent_prints(texts: DataFrame, min_count: int, bits: int) -> DataFrame:
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         columns = [[np.frombuffer(v.as_py(), t) for v in table.column(c)]
                    for c, t in zip(("prints", "counts", "seconds", "pointers"), _TYPES)]
+        columns[1] = [np.concatenate((c, np.ones(len(p) - len(c), np.int64))) for p, c in zip(*columns[:2])]
         prints, counts, seconds, pointers = merged(list(zip(*columns)))
         kept = counts >= min_count
         n_words = sum(table.column("words").to_pylist())
@@ -174,9 +180,10 @@ def _read_phrases(texts: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
         for batch in rows:
             found = []
             for text, pointer, wanted in zip(*(batch.column(i) for i in range(3))):
-                if pointer.as_py() in done:  # a copy of a text that was read
+                digest = xxhash.xxh3_64_intdigest(text.as_py().encode())
+                if digest in done:  # a copy of a text that was read
                     continue
-                done.add(pointer.as_py())
+                done.add(digest)
                 words = words_of(text.as_py())
                 prints = wanted.values.to_numpy().view(np.uint64)
                 for n, starts, held, _ in runs.of(words):
@@ -231,7 +238,8 @@ def frequent_runs(docs: DataFrame, min_count: int = 10, bits: int = 64) -> tuple
     empty.  Ids play no part, so missing and repeated ones change nothing.
     """
     texts = docs.where(F.octet_length("text") > 0).select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.xxhash64("text").alias("pointer"))
+        F.coalesce("lang", F.lit("und")).alias("lang"), "text",
+        F.shiftrightunsigned(F.xxhash64("text"), 32).alias("pointer"))
     found = materialize(_frequent_prints(texts, min_count, bits), new_work_dir(docs.sparkSession, "phrase-prints"))
     totals = found.where("pointer is null").groupBy("lang").agg(F.sum("count").alias("n"))
     runs, shared = found.where("pointer is not null and not shared"), found.where("shared")
