@@ -2,7 +2,7 @@
 
 A ``CourtRun`` reads the sources once and builds each stage on demand.
 Stages that later steps reuse (the linked table, the clean table) are
-written below the shared work folder and read back, which cuts the lineage
+saved under lasting names and read back, which cuts the lineage
 and lets a lost executor's work be recovered from files rather than
 recomputed from the raw sources.
 """
@@ -19,10 +19,24 @@ from docketlens.operators.features import CategoryIndex, category_index_table, w
 from docketlens.operators.link import link_records
 from docketlens.operators.models import RiskBundle, train_bundle
 from docketlens.schemas import LINKED_COLUMNS, SOURCE_DATASETS
-from docketlens.sources.tables import input_state, log, materialize, new_work_dir, read_table
+from docketlens.sources import versions
+from docketlens.sources.tables import input_state, lasting_dir, log, materialize, new_work_dir, read_table
 
 DEFAULT_CUTOFF = "2021-12-31"
 
+# Lasting names of the batch layer's outputs.
+LINKED, CLEAN, BATCH_VIEW, MODELS = "linked_charges", "clean_cases", "batch_view", "models"
+
+
+def saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The current version of a table that some session saved for a data folder."""
+    return versions.open_table(spark, lasting_dir(spark, data_dir, name))
+
+
+def saved_models(spark: SparkSession, data_dir: str, name: str = MODELS) -> RiskBundle:
+    """The current models that some session saved for a data folder."""
+    return RiskBundle.load(spark, versions.open_folder(spark, lasting_dir(spark, data_dir, name)))
+
 
 class CourtRun:
     """Lazily built stages of the batch layer for one data folder.
@@ -66,14 +80,17 @@ class CourtRun:
             del cls._shared[key]
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 exact: bool = True, report: bool = False):
-        """``report`` logs row counts of the sources and written stages and stores the
+                 exact: bool = True, report: bool = False, named_for: str | None = None):
+        """Stages are saved under the lasting names of ``named_for``, by default the data folder.
+
+        ``report`` logs row counts of the sources and written stages and stores the
         one-hot encoding and fill medians beside the clean table, as the full cleaning
         job does; reports that only read a stage leave it off."""
         self.spark = spark
         self.data_dir = data_dir
         self._work_dir = work_dir
         self.exact = exact
+        self.named_for = named_for or data_dir
         self.report = report
         self.state: tuple = ()
 
@@ -85,6 +102,14 @@ class CourtRun:
         """A new folder for one call's output, so earlier results keep their files."""
         return new_work_dir(self.spark, f"{self.work_dir.rsplit('/', 1)[-1]}/{name}")
 
+    def save(self, df: DataFrame, name: str, label: str | None = None) -> DataFrame:
+        """Replace the lasting table ``name``, which ``saved_table`` opens in any session."""
+        return versions.save_table(df, lasting_dir(self.spark, self.named_for, name), label)
+
+    def save_models(self, bundle: RiskBundle, name: str = MODELS) -> str:
+        """Replace the lasting models ``name``, which ``saved_models`` opens in any session; returns their folder."""
+        return versions.save(self.spark, lasting_dir(self.spark, self.named_for, name), bundle.save)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -117,8 +142,7 @@ class CourtRun:
             tagged = [df.select(F.lit(name).alias("dataset")) for name, df in self.sources.items()]
             for row in reduce(DataFrame.unionByName, tagged).groupBy("dataset").count().collect():
                 log.info("%s: %d rows", row["dataset"], row["count"])
-        return materialize(self.linked_plan, f"{self.work_dir}/linked",
-                           label="linked charge rows" if self.report else None)
+        return self.save(self.linked_plan, LINKED, "linked charge rows" if self.report else None)
 
     @cached_property
     def cleaned(self) -> cleaning.CleanTables:
@@ -139,7 +163,7 @@ class CourtRun:
             (self.spark.createDataFrame([tuple(medians[c] for c in cleaning.MEDIAN_COLUMNS)],
                                         ", ".join(f"{c} double" for c in cleaning.MEDIAN_COLUMNS))
              .write.mode("overwrite").parquet(f"{self.work_dir}/fill_medians"))
-        written = materialize(table, f"{self.work_dir}/clean", label="clean cases" if self.report else None)
+        written = self.save(table, CLEAN, "clean cases" if self.report else None)
         return written.select(*LINKED_COLUMNS, "nth_percentile")
 
     @property
@@ -157,15 +181,19 @@ class CourtRun:
         return CategoryIndex.from_table(self.category_table)
 
     @cached_property
-    def _trained(self) -> tuple[RiskBundle, DataFrame]:
+    def _trained(self) -> tuple[RiskBundle, DataFrame, str]:
         bundle, trained = train_bundle(self.clean, self.category_index, self.medians)
-        bundle.save(f"{self.work_dir}/bundle")
-        return bundle, trained
+        return bundle, trained, self.save_models(bundle)
 
     @property
     def bundle(self) -> RiskBundle:
         return self._trained[0]
 
+    @property
+    def bundle_path(self) -> str:
+        """The folder of the models that this run saved."""
+        return self._trained[2]
+
     @property
     def trained(self) -> DataFrame:
         """Clean cases with ``expected_value``, ``label`` and ``risk``."""

@@ -77,10 +77,10 @@ def score_each_defendant(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = CourtRun.shared(spark, data_dir)
     standing = run.linked.filter(F.coalesce("current_sentence", F.lit(True)))
-    defendants = materialize(
+    defendants = run.save(
         cleaning.clean_cases(standing, medians=run.medians, keys=["case_id", "case_participant_id"], longest_first=True).clean,
-        f"{run.work_dir}/defendants")
+        "clean_defendants")
     bundle, _ = train_bundle(defendants, run.category_index, run.medians)
-    bundle.save(f"{run.work_dir}/defendant_bundle")
+    run.save_models(bundle, "defendant_models")
     return score_cases(bundle, defendants).select(
         "case_id", "case_participant_id", "commitment_term", "nth_percentile", "risk", "predicted_risk_percentile")

@@ -13,9 +13,10 @@ from docketlens.operators.models import RiskBundle
 from docketlens.operators.stream_scoring import filled_category, score_messages, unseen_categories
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
 from docketlens.schemas import MESSAGE_FIELDS, PEER_GROUP, SERVING_COLUMNS
-from docketlens.sources.tables import materialize, new_work_dir, read_table
+from docketlens.sources import serving
+from docketlens.sources.tables import lasting_dir, materialize, new_work_dir, read_table
 from docketlens.streaming.case_stream import (
-    PLACEHOLDER_DATE, CaseStreamJob, message_files_stream, preview_batches, run_to_end,
+    PLACEHOLDER_DATE, CaseStreamJob, log_messages, message_files_stream, placeholder_rows, preview_batches, run_to_end,
 )
 
 
@@ -57,28 +58,32 @@ def publish_case_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFA
 
 def run_stream(spark: SparkSession, data_dir: str, job: CaseStreamJob) -> CaseStreamJob:
     """Let a job consume the message topic to its present end."""
-    stream = message_files_stream(spark, data_dir, file_glob="case_messages.parquet")
-    run_to_end(job, stream, f"{job.out_dir}/_checkpoint")
+    run_to_end(job, message_files_stream(spark, data_dir, file_glob="case_messages.parquet"))
     return job
 
 
+def serve_stream(spark: SparkSession, data_dir: str, purpose: str, to_rows=placeholder_rows) -> CaseStreamJob:
+    """Run a new stream job that writes to the serving table of a data folder, over the rows loaded before."""
+    job = CaseStreamJob(new_work_dir(spark, purpose), to_rows)
+    serving.attach_stream(spark, lasting_dir(spark, data_dir, "serving"), job.out_dir)
+    return run_stream(spark, data_dir, job)
+
+
 def stream_cases_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream job over the message topic; the placeholder rows it upserted per case.
+    """Run the stream job over the message topic; the placeholder rows it wrote to the serving table.
 
     Here the job drains the topic's files and stops (``availableNow``); a
     long-running deployment starts ``CaseStreamJob.start`` with its default
     2-second micro-batch trigger on a Kafka subscription.
     """
-    job = run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
-    rows = job.serving_rows()
+    rows = serve_stream(spark, data_dir, "case-stream").serving_rows()
     return rows if rows is not None else spark.createDataFrame(
         [], ", ".join(f"{c} string" for c in SERVING_COLUMNS))
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over the consumed stream: messages, valid, rejects by reason, cases, re-sends."""
-    job = run_stream(spark, data_dir, CaseStreamJob(new_work_dir(spark, "case-stream")))
-    log = job.read("messages")
+    log = log_messages(message_files_stream(spark, data_dir, file_glob="case_messages.parquet"), new_work_dir(spark, "message-log"))
     totals = log.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("status") == "valid", 1)).alias("valid"),
@@ -88,8 +93,8 @@ def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.crossJoin(msg.resent_count(log))
 
 
-def scoring_job(spark: SparkSession, bundle_path: str, out_dir: str) -> CaseStreamJob:
-    """The stream job that writes real scores, from models loaded once."""
+def scored_rows(spark: SparkSession, bundle_path: str):
+    """What turns valid messages into serving rows with real scores, by models loaded once."""
     bundle = RiskBundle.load(spark, bundle_path)
 
     def to_rows(valid: DataFrame) -> DataFrame:
@@ -103,14 +108,12 @@ def scoring_job(spark: SparkSession, bundle_path: str, out_dir: str) -> CaseStre
             F.lit(PLACEHOLDER_DATE).alias("received_date"), "judge",
             score_text(F.col("predicted_risk_percentile")).alias("predicted_risk_percentile"))
 
-    return CaseStreamJob(out_dir, to_rows)
+    return to_rows
 
 
 def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score arriving messages with the saved models; the latest scored row per case."""
-    run = CourtRun.shared(spark, data_dir)
-    run.bundle
-    job = run_stream(spark, data_dir, scoring_job(spark, f"{run.work_dir}/bundle", new_work_dir(spark, "scoring-stream")))
+    """Score arriving messages with the saved models into the serving table; the latest scored row per case."""
+    job = serve_stream(spark, data_dir, "scoring-stream", scored_rows(spark, CourtRun.shared(spark, data_dir).bundle_path))
     rows = job.latest_rows(["risk", "score", "flagged"])
     return rows.select("case_id", "kafka_offset", "risk", F.col("score").alias("predicted_risk_percentile"),
                        "flagged")
@@ -119,8 +122,7 @@ def stream_score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentence_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each arriving case may expect: its peers' mean sentence, the predicted one and its risk score."""
     run = CourtRun.shared(spark, data_dir)
-    run.bundle
-    bundle = RiskBundle.load(spark, f"{run.work_dir}/bundle")
+    bundle = RiskBundle.load(spark, run.bundle_path)
     means = materialize(run.clean.groupBy(*PEER_GROUP).agg(F.avg("commitment_term").alias("mean_commitment_term")),
                         run.output_dir("peer_means"))
     peers = means.withColumnsRenamed({c: f"_peer_{c}" for c in PEER_GROUP})

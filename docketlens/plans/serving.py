@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.scoring import comparison_pct, risk_band, score_from_text
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
-from docketlens.plans.messages import run_stream, scoring_job, stream_cases_to_serving
+from docketlens.plans.messages import scored_rows, serve_stream, stream_cases_to_serving
 from docketlens.plans.training import _batch_view
 from docketlens.schemas import SERVING_COLUMNS
 from docketlens.sources import portal, serving
@@ -44,7 +44,7 @@ def refresh_from_portal_pages(spark: SparkSession, data_dir: str, cutoff: str =
     for dataset, records in landed.items():
         known = read_table(spark, data_dir, dataset)
         materialize(known.unionByName(records.select(known.columns)), f"{folder}/{dataset}.parquet")
-    return _refresh_from(CourtRun(spark, folder), data_dir, cutoff)
+    return _refresh_from(CourtRun(spark, folder, named_for=data_dir), data_dir, cutoff)
 
 
 def _lookups(requests: DataFrame, served: DataFrame, carry: list[str] = ()) -> DataFrame:
@@ -99,22 +99,32 @@ def merged_view(prior: DataFrame, stream_rows: DataFrame, prior_name: str = "pri
 
 
 def served_now(spark: SparkSession, table: str, case_id: str | None = None) -> DataFrame:
-    """The serving table, or one case of it, as loaded last and written over by the stream since."""
+    """The serving table, or one case of it: the loaded rows, with the stream's over them.
+
+    A message that the loaded rows cover counts only for a case without a
+    loaded row; any later one replaces its case's row whole.
+    """
     loaded = serving.read_current(spark, table) if case_id is None else serving.lookup_one(spark, table, case_id)
-    streamed = CaseStreamJob(serving.upsert_log(spark, table)).serving_rows()
+    stream, covered = serving.attached_stream(spark, table)
+    streamed = CaseStreamJob(stream).latest_rows([*VALUE_CELLS]) if stream else None
     if streamed is None:
         return loaded.select(*SERVING_COLUMNS, F.lit("batch").alias("source"))
     if case_id is not None:
         streamed = streamed.filter(F.col("case_id") == case_id)
+    if covered:
+        last = F.create_map(*[F.lit(v) for item in covered.items() for v in item])
+        old = streamed.filter(F.col("kafka_offset") <= last[F.col("kafka_partition")])
+        new = streamed.filter(~F.coalesce(F.col("kafka_offset") <= last[F.col("kafka_partition")], F.lit(False)))
+        streamed = new.unionByName(old.join(loaded.select("case_id"), "case_id", "left_anti").select(new.columns))
     return merged_view(loaded, streamed, "batch")
 
 
 def serve_batch_and_stream_lookups(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Load batch scores, let the stream write its scores into the same table, and answer every lookup from it."""
     load_serving_table(spark, data_dir, cutoff)
-    table, run = lasting_dir(spark, data_dir, "serving"), CourtRun.shared(spark, data_dir)
-    run_stream(spark, data_dir, scoring_job(spark, f"{run.work_dir}/bundle", serving.upsert_log(spark, table)))
-    answers = _lookups(read_table(spark, data_dir, "lookup_requests"), served_now(spark, table), ["source"])
+    serve_stream(spark, data_dir, "scoring-stream", scored_rows(spark, CourtRun.shared(spark, data_dir).bundle_path))
+    answers = _lookups(read_table(spark, data_dir, "lookup_requests"),
+                       served_now(spark, lasting_dir(spark, data_dir, "serving")), ["source"])
     return answers.select("request_id", "case_id_text", "found", "source", "offense_category", "offense_title",
                           "received_date", "judge", "score", "band")
 

@@ -16,9 +16,9 @@ from docketlens.functions.scoring import (
 )
 from docketlens.operators.models import RiskBundle, coefficient_table
 from docketlens.operators.percentiles import approx_percentile, empirical_percentile
-from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
+from docketlens.plans.context import BATCH_VIEW, DEFAULT_CUTOFF, CourtRun
 from docketlens.sources.serving import serving_rows, publish_version, read_current
-from docketlens.sources.tables import lasting_dir, log, materialize
+from docketlens.sources.tables import lasting_dir, log
 
 
 def fit_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,9 @@ def batch_view(scored: DataFrame) -> DataFrame:
 
 
 def _batch_view(run: CourtRun, cutoff: str) -> DataFrame:
-    bundle = RiskBundle.load(run.spark, _saved_bundle(run))
+    bundle = RiskBundle.load(run.spark, run.bundle_path)
     batch = run.clean.filter(run.side(cutoff) == "batch")
-    return materialize(batch_view(score_cases(bundle, batch)), run.output_dir("batch_view"))
-
-
-def _saved_bundle(run: CourtRun) -> str:
-    run.bundle
-    return f"{run.work_dir}/bundle"
+    return run.save(batch_view(score_cases(bundle, batch)), BATCH_VIEW)
 
 
 def score_batch_view(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -82,7 +77,7 @@ def score_batch_view(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
 def score_speed_slice(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Score the clean cases after the cutoff with the same saved models."""
     run = CourtRun.shared(spark, data_dir)
-    bundle = RiskBundle.load(spark, _saved_bundle(run))
+    bundle = RiskBundle.load(spark, run.bundle_path)
     speed = run.clean.filter(run.side(cutoff) == "speed")
     return score_cases(bundle, speed).select("case_id", "risk", "predicted_risk_percentile")
 
@@ -92,7 +87,7 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run = CourtRun.shared(spark, data_dir)
     before = run.bundle.risk(run.bundle.featurize(run.clean)).select(
         "case_id", F.col("risk").alias("risk_before"))
-    loaded = RiskBundle.load(spark, _saved_bundle(run))
+    loaded = RiskBundle.load(spark, run.bundle_path)
     after = loaded.risk(loaded.featurize(run.clean)).select("case_id", F.col("risk").alias("risk_after"))
     return before.join(after, "case_id")
 

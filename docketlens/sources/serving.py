@@ -1,29 +1,27 @@
 """The keyed, all-text serving table.
 
 Rows are keyed by ``case_id`` and bucketed by a hash of it, so a lookup of
-one case reads one bucket.  Every write publishes a complete new version in
-its own folder and then appends one row to a small manifest; readers take
-the newest version named in the manifest, so they see either the old or
-the new table, never a partial one.  Older versions are left in place for
-readers that are still using them.
+one case reads one bucket.  Every load publishes a complete new version.  A
+stream writes to the table by keeping the last row of each case in its state;
+the manifest names the stream, so that readers see its rows over the loaded ones.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from docketlens.functions.scoring import score_text
 from docketlens.schemas import SERVING_COLUMNS
+from docketlens.sources import versions
 
-DEFAULT_BUCKETS = 64
+#: A lookup reads one bucket, and one task writes it.
+ROWS_PER_BUCKET = 500_000
 
 
-def bucket_of(case_id: F.Column, buckets: int = DEFAULT_BUCKETS) -> F.Column:
+def bucket_of(case_id: F.Column, buckets: int) -> F.Column:
     """Serving bucket of a case id."""
     return F.pmod(F.xxhash64(case_id), F.lit(buckets)).cast("int")
 
@@ -37,61 +35,42 @@ def serving_rows(view: DataFrame) -> DataFrame:
         score_text(F.col("predicted_risk_percentile").cast("double")).alias("predicted_risk_percentile"))
 
 
-def _manifest(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_manifest")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _current(spark: SparkSession, table: str):
-    manifest = _manifest(spark, table)
-    if manifest is None:
-        return None
-    return manifest.orderBy(F.desc("version")).first()
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    row = _current(spark, table)
-    return None if row is None else row["version"]
-
-
-def publish_version(rows: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> int:
+def publish_version(rows: DataFrame, table: str, buckets: int | None = None, stream: str | None = None,
+                    covered: dict[int, int] | None = None) -> int:
     """Write ``rows`` as the next complete version of the table, then publish it.
 
-    Every version goes to a folder of its own, named in the manifest row that
-    publishes it, so a write interrupted before publishing is simply never
-    read and nothing is ever overwritten.
+    The number of buckets follows the number of rows unless it is given.
+    ``stream`` is the folder of a stream job that goes on writing to the table;
+    ``covered`` names, by topic partition, the last message that the new rows
+    take into account.
     """
     spark = rows.sparkSession
-    version = (current_version(spark, table) or 0) + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-    (rows.select(*SERVING_COLUMNS).withColumn("bucket", bucket_of(F.col("case_id"), buckets))
-     .repartition(buckets, "bucket")
-     .write.mode("errorifexists").partitionBy("bucket").parquet(f"{table}/{folder}"))
-    (spark.createDataFrame([(version, folder, buckets, int(time.time() * 1000))],
-                           "version bigint, folder string, buckets int, published_ms bigint")
-     .coalesce(1).write.mode("append").parquet(f"{table}/_manifest"))
-    return version
-
-
-def _published(spark: SparkSession, table: str):
-    row = _current(spark, table)
+    buckets = buckets or 1 + rows.count() // ROWS_PER_BUCKET
+    bucketed = (rows.select(*SERVING_COLUMNS).withColumn("bucket", bucket_of(F.col("case_id"), buckets))
+                .repartition(buckets, "bucket"))
+    details = {"buckets": str(buckets), "covered": json.dumps(covered or {})} | ({"stream": stream} if stream else {})
+    versions.save(spark, table, bucketed.write.mode("errorifexists").partitionBy("bucket").parquet, details)
+    return versions.current(spark, table)["version"]
+
+
+def attach_stream(spark: SparkSession, table: str, stream: str) -> None:
+    """Let the rows of a stream job count as written to the table, over those loaded before; it replaces any other stream."""
+    row = versions.newest(spark, table)
     if row is None:
-        raise FileNotFoundError(f"no published version of the serving table at {table}")
-    return row
+        publish_version(spark.createDataFrame([], ", ".join(f"{c} string" for c in SERVING_COLUMNS)), table, 1, stream)
+    else:
+        versions.publish(spark, table, row["folder"], row["details"] | {"stream": stream, "covered": "{}"})
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published version of the table, with its ``bucket`` column."""
-    return spark.read.parquet(f"{table}/{_published(spark, table)['folder']}")
+def attached_stream(spark: SparkSession, table: str) -> tuple[str | None, dict[int, int]]:
+    """The folder of the stream job that writes to the table, and the messages that the loaded rows cover."""
+    details = versions.current(spark, table)["details"]
+    return details.get("stream"), {int(p): offset for p, offset in json.loads(details["covered"]).items()}
 
 
-def upsert_log(spark: SparkSession, table: str) -> str:
-    """Where a stream logs the rows that it writes over the newest version; every new version starts without any."""
-    return f"{table}/{_published(spark, table)['folder']}-upserts"
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published version of the table, with its ``bucket`` column."""
+    return versions.open_table(spark, table)
 
 
 def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -107,6 +86,6 @@ def refresh(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def lookup_one(spark: SparkSession, table: str, case_id: str) -> DataFrame:
     """The served row of one case, reading only that case's bucket of the newest version."""
-    row = _published(spark, table)
+    row = versions.current(spark, table)
     return spark.read.parquet(f"{table}/{row['folder']}").filter(
-        (F.col("bucket") == bucket_of(F.lit(case_id), row["buckets"])) & (F.col("case_id") == case_id))
+        (F.col("bucket") == bucket_of(F.lit(case_id), int(row["details"]["buckets"]))) & (F.col("case_id") == case_id))

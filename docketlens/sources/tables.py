@@ -52,7 +52,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def lasting_dir(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """The folder of an output that later runs and sessions over the same data find again."""
-    return f"{work_root(spark)}/{purpose}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{work_root(spark)}/court-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}/{purpose}"
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -1,33 +1,31 @@
-"""The stream job: consume case messages, set bad ones aside, upsert a row per case.
+"""The stream job: consume case messages, set bad ones aside, keep the last row of each case.
 
 The source is any streaming DataFrame with the topic's columns (topic,
 kafka_partition, kafka_offset, kafka_timestamp, key, value): a Kafka
 subscription in production, or message files landed by ``publish`` when no
 broker is present.
 
-Each micro-batch is written with one set-based write per output, into a
-folder named by its batch id and replaced on every attempt.  Spark records
-consumed offsets in the checkpoint and replays an unfinished batch with the
-same id and content after a restart, so a replay rewrites the same folders
-and changes nothing.  The serving rows are resolved from the upsert log as
-the last message per case, which does not depend on how messages were
-split into batches.
+The last row of each case and topic partition is held in Spark's state store.
+A micro-batch writes only the rows that it changes, Spark folds old changes
+away, and readers read the state as a table, so reads grow with the number of
+cases, not with the length of the stream.  Consumed offsets and the state are
+committed together: a micro-batch that is processed again after a stop starts
+from the state before it and changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from docketlens.functions.messages import VALID
 from docketlens.operators.messages import TOPIC_ID, classify, latest_per_case
 from docketlens.schemas import MESSAGE_FIELDS, MESSAGE_TOPIC_SCHEMA, SERVING_COLUMNS
 
+REJECTS = "kafka_partition int, kafka_offset bigint, key string, value string, reason string"
+
 # Values the placeholder stream row carries until a case is scored in batch.
 PLACEHOLDER_DATE = "2021-12-07"
 PLACEHOLDER_SCORE = "50"
@@ -56,109 +54,55 @@ def placeholder_rows(valid: DataFrame) -> DataFrame:
 
 
 class CaseStreamJob:
-    """Decode, quarantine and upsert case messages into folders below ``out_dir``.
+    """Decode case messages, keep the last row of each case and set invalid messages aside, below ``out_dir``.
 
-    ``to_rows`` turns the valid messages of a batch into the rows to upsert
-    (placeholder cells by default, scored rows for the scoring job); it must
-    keep the topic id and timestamp columns.
+    ``to_rows`` turns valid messages into the rows to keep (placeholder cells
+    by default, scored rows for the scoring job); it must keep the topic id and
+    timestamp columns and may use whatever a streaming DataFrame allows.
     """
 
     def __init__(self, out_dir: str, to_rows=placeholder_rows):
         self.out_dir = out_dir.rstrip("/")
         self.to_rows = to_rows
 
-    def folder(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder(name)}/batch_id={batch_id}")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the message log, the rejects and the per-case upserts of one batch."""
-        classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    def checkpoint(self, name: str) -> str:
+        """Where the query ``rows`` or ``rejects`` keeps its progress."""
+        return f"{self.out_dir}/_checkpoint/{name}"
+
+    def start(self, stream: DataFrame, available_now: bool = False, interval: str = BATCH_INTERVAL) -> list[StreamingQuery]:
+        """Start the job's two queries, or go on where they stopped; ``available_now`` drains what is there and stops."""
+        trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+        classified = classify(stream)
+        rows = self.to_rows(classified.filter(F.col("status") == VALID))
+        payload = [c for c in rows.columns if c not in ("case_id", *TOPIC_ID, "kafka_timestamp")]
+        last = rows.groupBy("case_id", "kafka_partition").agg(F.max(F.struct("kafka_offset", "kafka_timestamp", *payload)))
+        rejects = classified.filter(F.col("status") != VALID).select(
+            *TOPIC_ID, "key", "value", F.col("status").alias("reason"))
+        # The rows stay in the state store; what a micro-batch changed needs no further sink.
+        return [last.writeStream.outputMode("update").format("noop").trigger(**trigger)
+                .option("checkpointLocation", self.checkpoint("rows")).start(),
+                rejects.writeStream.format("parquet").trigger(**trigger)
+                .option("checkpointLocation", self.checkpoint("rejects")).start(f"{self.out_dir}/rejects")]
+
+    def rejects(self) -> DataFrame:
+        """The messages set aside, with the reason."""
+        return SparkSession.getActiveSession().read.schema(REJECTS).parquet(f"{self.out_dir}/rejects")
+
+    def last_rows(self) -> DataFrame | None:
+        """The last row of each case and topic partition; None before the first micro-batch is committed."""
+        state = SparkSession.getActiveSession().read.format("statestore")
         try:
-            self._write(classified.select(*TOPIC_ID, "kafka_timestamp", "key", "value", "status",
-                                          *MESSAGE_FIELDS), "messages", batch_id)
-            self._write(classified.filter(F.col("status") != VALID)
-                        .select(*TOPIC_ID, "key", "value", F.col("status").alias("reason")),
-                        "rejects", batch_id)
-            rows = self.to_rows(classified.filter(F.col("status") == VALID))
-            payload = [c for c in rows.columns if c not in (*TOPIC_ID, "kafka_timestamp", "case_id")]
-            last = (rows.groupBy("case_id", "kafka_partition")
-                    .agg(F.max(F.struct("kafka_offset", "kafka_timestamp", *payload)).alias("_l"))
-                    .select("case_id", "kafka_partition", "_l.*"))
-            self._write(last, "upserts", batch_id)
-        finally:
-            classified.unpersist()
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False,
-              interval: str = BATCH_INTERVAL) -> StreamingQuery:
-        """Start the job; ``available_now`` drains what is there and stops."""
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
-
-    def read(self, name: str) -> DataFrame | None:
-        spark = SparkSession.getActiveSession()
-        try:
-            return spark.read.parquet(self.folder(name))
-        except AnalysisException:
-            return None
-
-    def _snapshot(self) -> tuple[int, DataFrame | None]:
-        """The newest published compaction: the last batch it covers and its rows."""
-        manifest = self.read("_snapshots")
-        if manifest is None:
-            return -1, None
-        row = manifest.orderBy(F.desc("through_batch")).first()
-        return row["through_batch"], self.read(f"snapshots/{row['folder']}")
-
-    def _upsert_rows(self) -> DataFrame | None:
-        """Rows per (case, topic partition) not yet folded away: the snapshot plus newer batches."""
-        upserts = self.read("upserts")
-        through, snapshot = self._snapshot()
-        if upserts is not None:
-            upserts = upserts.filter(F.col("batch_id") > through).drop("batch_id")
-        if snapshot is None:
-            return upserts
-        return snapshot if upserts is None else snapshot.unionByName(upserts)
-
-    def compact(self, through_batch: int | None = None) -> int | None:
-        """Fold the upsert batches up to ``through_batch`` (default: all written) into a snapshot.
-
-        The snapshot keeps the last row of every case in every topic
-        partition, which is all that resolving the latest row needs, and is
-        published by a manifest row after it is written; readers then skip
-        the folded batches.  Folded batch folders are left for readers that
-        are still using them.
-        """
-        upserts = self.read("upserts")
-        if upserts is None:
+            return state.load(self.checkpoint("rows")).select("key.*", F.col("value.max").alias("last")).select(
+                "case_id", "kafka_partition", "last.*")
+        except PySparkException as missing:
+            if missing.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+                raise
             return None
-        through = through_batch if through_batch is not None else upserts.agg(F.max("batch_id")).first()[0]
-        done, snapshot = self._snapshot()
-        if through <= done:
-            return done
-        fresh = upserts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= through)).drop("batch_id")
-        rows = fresh if snapshot is None else snapshot.unionByName(fresh)
-        payload = [c for c in rows.columns if c not in ("case_id", "kafka_partition", "kafka_offset",
-                                                         "kafka_timestamp")]
-        last = (rows.groupBy("case_id", "kafka_partition")
-                .agg(F.max(F.struct("kafka_offset", "kafka_timestamp", *payload)).alias("_l"))
-                .select("case_id", "kafka_partition", "_l.*"))
-        folder = f"through-{through}-{uuid.uuid4().hex[:12]}"
-        last.write.mode("errorifexists").parquet(f"{self.folder('snapshots')}/{folder}")
-        spark = upserts.sparkSession
-        (spark.createDataFrame([(int(through), folder)], "through_batch bigint, folder string").coalesce(1)
-         .write.mode("append").parquet(self.folder("_snapshots")))
-        return through
 
     def latest_rows(self, payload: list[str]) -> DataFrame | None:
-        """The last upserted row of every case, resolved across the snapshot and all batches."""
-        rows = self._upsert_rows()
-        if rows is None:
-            return None
-        return latest_per_case(rows, payload, count_col=None)
+        """The last row of every case over all topic partitions."""
+        rows = self.last_rows()
+        return None if rows is None else latest_per_case(rows, payload, count_col=None)
 
     def serving_rows(self) -> DataFrame | None:
         """Serving cells written by the stream, one row per case."""
@@ -166,12 +110,23 @@ class CaseStreamJob:
         return None if rows is None else rows.select(*SERVING_COLUMNS)
 
 
-def run_to_end(job: CaseStreamJob, stream: DataFrame, checkpoint: str) -> None:
+def run_to_end(job: CaseStreamJob, stream: DataFrame) -> None:
     """Consume everything available now, then stop."""
-    query = job.start(stream, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    finish(job.start(stream, available_now=True))
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait for queries that end by themselves; a failed one raises its error."""
+    for query in queries:
+        query.awaitTermination()
+
+
+def log_messages(stream: DataFrame, folder: str) -> DataFrame:
+    """Write every message with its status and fields to a table until the stream's present end, and read it."""
+    query = (classify(stream).writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start(f"{folder}/messages"))
+    finish([query])
+    return SparkSession.getActiveSession().read.parquet(f"{folder}/messages")
 
 
 def preview_batches(stream: DataFrame, out_dir: str, checkpoint: str, n: int = 10) -> None:

@@ -4,11 +4,14 @@ import datetime as dt
 import glob
 import os
 
+import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from docketlens.functions.messages import encode_value
 from docketlens.schemas import MESSAGE_FIELDS, MESSAGE_TOPIC_SCHEMA
-from docketlens.streaming.case_stream import CaseStreamJob, message_files_stream, run_to_end
+from docketlens.streaming.case_stream import CaseStreamJob, message_files_stream, placeholder_rows, run_to_end
 
 
 def _topic_rows():
@@ -43,17 +46,23 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-class _CrashInBatch(CaseStreamJob):
-    """Fails after writing part of a chosen batch, like a process killed mid-batch."""
+def _failing_rows(marker):
+    """Placeholder rows of a job that stops inside its first micro-batch after ``marker`` is written."""
 
-    def __init__(self, out_dir, crash_batch):
-        super().__init__(out_dir)
-        self.crash_batch = crash_batch
-
-    def _write(self, df, name, batch_id):
-        super()._write(df, name, batch_id)
-        if batch_id == self.crash_batch and name == "rejects":
+    def fail_once(values: pd.Series) -> pd.Series:
+        if os.path.exists(marker):
             raise RuntimeError("stopped inside a batch")
+        return values
+
+    check = F.pandas_udf(fail_once, "string")
+    return lambda valid: placeholder_rows(valid).withColumn("judge", check("judge"))
+
+
+def _forget_last_commit(job, name):
+    commits = sorted(glob.glob(f"{job.checkpoint(name)}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    for path in (commits[-1], os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")):
+        if os.path.exists(path):
+            os.remove(path)
 
 
 def test_restart_replay_and_crash_match_one_run(spark, scratch_dir):
@@ -62,14 +71,15 @@ def test_restart_replay_and_crash_match_one_run(spark, scratch_dir):
     _write_files(spark, rows, src_all, 6)
 
     once = CaseStreamJob(f"{scratch_dir}/once")
-    run_to_end(once, message_files_stream(spark, src_all, max_files_per_trigger=2), f"{scratch_dir}/once/ck")
+    assert once.serving_rows() is None
+    run_to_end(once, message_files_stream(spark, src_all, max_files_per_trigger=2))
     expected = _sorted(once.serving_rows())
-    expected_rejects = _sorted(once.read("rejects").drop("batch_id"))
+    expected_rejects = _sorted(once.rejects())
+    assert len(expected) == 7 and len(expected_rejects) == 9
 
-    # Files arrive in three steps; the job is stopped and restarted between them.
-    src = f"{scratch_dir}/incoming"
-    job_dir = f"{scratch_dir}/restarted"
-    ck = f"{job_dir}/ck"
+    # Files arrive in three steps; the job is stopped and restarted between them, once in the middle of a batch.
+    src, marker = f"{scratch_dir}/incoming", f"{scratch_dir}/fail"
+    job = CaseStreamJob(f"{scratch_dir}/restarted", _failing_rows(marker))
     parts = sorted(glob.glob(f"{src_all}/part=*"))
     for step, upto in enumerate([2, 4, 6]):
         for p in parts[:upto]:
@@ -77,27 +87,23 @@ def test_restart_replay_and_crash_match_one_run(spark, scratch_dir):
             if not os.path.exists(f"{src}/{name}"):
                 spark.read.parquet(p).write.parquet(f"{src}/{name}")
         if step == 1:
-            try:
-                run_to_end(_CrashInBatch(job_dir, crash_batch=1),
-                           message_files_stream(spark, src, max_files_per_trigger=1), ck)
-            except Exception:
-                pass
-        run_to_end(CaseStreamJob(job_dir), message_files_stream(spark, src, max_files_per_trigger=1), ck)
-
-    # Forget the last commit so the last batch is processed again.
-    commits = sorted(glob.glob(f"{ck}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    last = commits[-1]
-    os.remove(last)
-    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    job = CaseStreamJob(job_dir)
-    run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1), ck)
+            before = _sorted(job.serving_rows())
+            open(marker, "w").close()
+            with pytest.raises(StreamingQueryException):
+                run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1))
+            for query in spark.streams.active:
+                query.awaitTermination()
+            assert _sorted(job.serving_rows()) == before
+            os.remove(marker)
+        run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1))
+
+    # Forget the last commits so that the last batches are processed again.
+    for name in ("rows", "rejects"):
+        _forget_last_commit(job, name)
+    run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1))
 
     assert _sorted(job.serving_rows()) == expected
-    rejects = _sorted(job.read("rejects").drop("batch_id"))
-    assert rejects == expected_rejects
-    assert len(rejects) == len(set(rejects))
+    assert _sorted(job.rejects()) == expected_rejects
 
 
 def test_encode_round_trip_keeps_quotes_backslashes_and_accents(spark):
@@ -112,15 +118,8 @@ def test_encode_round_trip_keeps_quotes_backslashes_and_accents(spark):
     assert out.status == "valid" and out.disposition_charged_offense_title == title
 
 
-def test_compaction_keeps_the_resolved_rows(spark, scratch_dir):
-    rows = _topic_rows()
-    src = f"{scratch_dir}/src"
-    _write_files(spark, rows, src, 6)
+def test_the_stream_keeps_one_row_for_each_case_and_partition(spark, scratch_dir):
+    _write_files(spark, _topic_rows(), f"{scratch_dir}/src", 6)
     job = CaseStreamJob(f"{scratch_dir}/job")
-    run_to_end(job, message_files_stream(spark, src, max_files_per_trigger=1), f"{scratch_dir}/job/ck")
-    before = _sorted(job.serving_rows())
-    assert job.compact(through_batch=2) == 2
-    assert _sorted(job.serving_rows()) == before
-    assert job.compact() == 5
-    assert _sorted(job.serving_rows()) == before
-    assert job.compact(through_batch=3) == 5
+    run_to_end(job, message_files_stream(spark, f"{scratch_dir}/src", max_files_per_trigger=1))
+    assert job.last_rows().count() == 14
