@@ -2,9 +2,11 @@
 
 A message value must be strict JSON (RFC 8259): no single quotes, no NaN or
 Infinity, no bad escapes, no raw control characters and nothing after the
-top-level value.  Spark's own JSON readers tolerate some of these, so the
-check runs as a small Arrow-batched Python helper around the standard
-``json`` module; everything else stays in Spark expressions.
+top-level value.  Spark's own JSON readers tolerate some of these.  A value
+that is a plain object of strings, as almost all are, is recognised by a pattern
+and read by Spark; only the others go to a small Arrow-batched Python helper
+around the standard ``json`` module.  Values nested too deeply for it are
+decided by Spark's reader, which follows any depth.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ from docketlens.schemas import MESSAGE_FIELDS
 VALID = "valid"
 UNPARSABLE = "unparsable"
 NO_CASE_ID = "no_case_id"
+_TOO_DEEP = "too_deep"
+
+_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\["\\/bfnrt][^"\\\x00-\x1F]*+)*+"'
+_MEMBER = rf"\s*+{_TEXT}\s*+:\s*+{_TEXT}\s*+".replace(r"\s", r"[ \t\n\r]")
+#: An object whose members are all strings, without escaped code points.
+PLAIN_OBJECT = rf"\A[ \t\n\r]*+\{{{_MEMBER}(?:,{_MEMBER})*+\}}[ \t\n\r]*+\z"
 
 DECODED_TYPE = T.StructType(
     [T.StructField("status", T.StringType())]
@@ -51,8 +59,10 @@ def decode_value(text: str | None) -> tuple:
         return (UNPARSABLE, *empty)
     try:
         obj = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+    except ValueError:
         return (UNPARSABLE, *empty)
+    except RecursionError:
+        return (_TOO_DEEP, *empty)
     if not isinstance(obj, dict):
         return (UNPARSABLE, *empty)
     case_id = obj.get("case_id")
@@ -63,15 +73,34 @@ def decode_value(text: str | None) -> tuple:
 
 @F.pandas_udf(DECODED_TYPE)
 def decode_values(values: pd.Series) -> pd.DataFrame:
-    """Decode a batch of message values into status and the eleven fields."""
+    """Decode a batch of message values into status and the eleven fields; nothing for null."""
     sys.set_int_max_str_digits(0)  # a valid number may have any number of digits
-    rows = [decode_value(v) for v in values]
-    return pd.DataFrame(rows, columns=["status", *MESSAGE_FIELDS])
+    given = values.dropna()
+    rows = pd.DataFrame([decode_value(v) for v in given], columns=["status", *MESSAGE_FIELDS], index=given.index, dtype=object)
+    return rows.reindex(values.index)
+
+
+def _status_and_fields(message: Column) -> Column:
+    """Status and fields of an object that Spark has read; null stands for text that is no object."""
+    named = F.length(message["case_id"]) > 0
+    status = F.when(message.isNull(), UNPARSABLE).when(named, VALID).otherwise(NO_CASE_ID)
+    return F.struct(status.alias("status"), *[F.when(named, message[f]).alias(f) for f in MESSAGE_FIELDS])
 
 
 def decoded(messages, value: str = "value"):
     """Messages with a ``_msg`` struct of status and fields."""
-    return messages.withColumn("_msg", decode_values(F.col(value)))
+    text = F.col(value)
+    fields = ", ".join(f"{f}: string" for f in MESSAGE_FIELDS)
+    limits = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false",
+              "allowNonNumericNumbers": "false"}
+    plain = F.coalesce(F.regexp_like(text, F.lit(PLAIN_OBJECT)), F.lit(False))
+    # The value must be the only element before the empty object, so nothing can follow it.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{fields}>>", limits)
+    return messages.withColumns({"_plain": plain}).withColumn("_other", decode_values(F.when(~F.col("_plain"), text))).withColumn(
+        "_msg", F.when(F.col("_plain"), _status_and_fields(F.from_json(text, f"struct<{fields}>")))
+        .when(text.isNull(), F.struct(F.lit(UNPARSABLE).alias("status"), *[F.lit(None).cast("string").alias(f) for f in MESSAGE_FIELDS]))
+        .when(F.col("_other.status") == _TOO_DEEP, _status_and_fields(F.when(F.size(pair) == 2, pair[0])))
+        .otherwise(F.col("_other"))).drop("_plain", "_other")
 
 
 def encode_value(cols: dict[str, Column] | None = None) -> Column:

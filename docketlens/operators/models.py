@@ -28,7 +28,9 @@ from docketlens.operators.features import CategoryIndex, empty_feature_frame, fi
 
 SENTENCE_REG = 0.1
 SENTENCE_MAX_ITER = 1000
-SENTENCE_TOL = 1e-14
+SENTENCE_TOL = 1e-12
+#: Features up to which the sentence model is solved by its normal equations; Spark's own bound for that solver.
+NORMAL_FEATURES = 4096
 RISK_REG = 0.001
 RISK_MAX_ITER = 10000
 RISK_TOL = 1e-12
@@ -89,14 +91,19 @@ def fit_sentence_model(featurized: DataFrame, label: str = "commitment_term",
                        reg: float = SENTENCE_REG, max_iter: int = SENTENCE_MAX_ITER) -> LinearRegressionModel:
     """Stage 1: ridge regression of sentence years on the features.
 
-    One solver fits any number of features.  It standardizes with the sample
-    deviation; the factor on ``reg`` turns that into the population deviation
-    which the penalty is meant for.
+    The normal equations are exact and need one pass, but hold a number for
+    each pair of features; beyond ``NORMAL_FEATURES`` the fit is iterative.  The
+    iterative solver standardizes with the sample deviation; the factor on
+    ``reg`` turns that into the population deviation which the penalty is meant
+    for.
     """
-    n = max(featurized.count(), 1)
-    return LinearRegression(featuresCol="features", labelCol=label, regParam=reg * sqrt((n - 1) / n),
-                            elasticNetParam=0.0, maxIter=max_iter, tol=SENTENCE_TOL, solver="l-bfgs",
-                            standardization=True, fitIntercept=True).fit(featurized)
+    width = featurized.schema["features"].metadata["ml_attr"]["num_attrs"]
+    ridge = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
+                             standardization=True, fitIntercept=True, solver="normal")
+    if width > NORMAL_FEATURES:
+        n = max(featurized.count(), 1)
+        ridge = ridge.setSolver("l-bfgs").setRegParam(reg * sqrt((n - 1) / n)).setMaxIter(max_iter).setTol(SENTENCE_TOL)
+    return ridge.fit(featurized)
 
 
 def lengthy_label(expected: str = "expected_value", threshold: str = "nth_percentile") -> F.Column:

@@ -129,6 +129,31 @@ def serve_batch_and_stream_lookups(spark: SparkSession, data_dir: str, cutoff: s
                           "received_date", "judge", "score", "band")
 
 
+def hand_over_streamed_cases(spark: SparkSession, data_dir: str, old_cutoff: str = DEFAULT_CUTOFF,
+                             cutoff: str = "2023-01-01") -> DataFrame:
+    """The serving table after the batch layer has caught up with the stream.
+
+    All cases up to the new cutoff are scored in batch and replace what the
+    stream wrote for them; other streamed cases stay.  The stream goes on from
+    its checkpoint, and its later messages count again.
+    """
+    load_serving_table(spark, data_dir, old_cutoff)
+    run, table = CourtRun.shared(spark, data_dir), lasting_dir(spark, data_dir, "serving")
+    job = serve_stream(spark, data_dir, "scoring-stream", scored_rows(spark, run.bundle_path))
+    # One row for each topic partition: the last message that the new batch rows take into account.
+    last = job.last_rows().groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last")).collect()
+    view = _batch_view(run, cutoff)
+    serving.publish_version(serving.serving_rows(view), table, stream=job.out_dir,
+                            covered={r["kafka_partition"]: r["last"] for r in last})
+
+    streamed = job.latest_rows(["risk"]).select("case_id", F.col("risk").alias("stream_risk"), F.lit(True).alias("streamed"))
+    risks = run.risks.select("case_id", F.col("risk").alias("batch_risk"))
+    batch = F.col("source") == "batch"
+    return (served_now(spark, table).join(streamed, "case_id", "left").join(risks, "case_id", "left")
+            .select(*SERVING_COLUMNS, F.when(batch, F.col("batch_risk")).otherwise(F.col("stream_risk")).alias("risk"),
+                    "source", (batch & F.col("streamed").isNotNull()).alias("retired")))
+
+
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader of the serving table sees after the stream wrote over the prior state."""
     stream_rows = stream_cases_to_serving(spark, data_dir)

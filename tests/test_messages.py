@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from docketlens.functions.messages import decode_value
+from docketlens.operators.messages import classify
 from docketlens.plans import messages
 from docketlens.schemas import MESSAGE_FIELDS
 
@@ -158,3 +159,13 @@ def test_stream_counts_and_serving_rows(spark, data_root, folder):
     for cid, r in rows.items():
         assert r.offense_title == latest[cid].disposition_charged_offense_title
         assert (r.received_date, r.predicted_risk_percentile) == ("2021-12-07", "50")
+
+
+def test_values_of_any_depth_are_decided(spark):
+    # Made-up values: very deep members, valid and broken, and a second value after the first.
+    deep = "[" * 50_000 + "]" * 50_000
+    values = ['{"case_id":"1","x":%s}' % deep, '{"case_id":"1","x":%s}' % deep[:-1], '{"case_id":"1","x":%s},{}' % deep,
+              '{"case_id":"","x":%s}' % deep, deep]
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kafka_partition int, kafka_offset long, value string")
+    got = {r.kafka_offset: (r.status, r.case_id) for r in classify(rows).collect()}
+    assert got == {0: ("valid", "1"), 1: ("unparsable", None), 2: ("unparsable", None), 3: ("no_case_id", None), 4: ("unparsable", None)}
