@@ -17,23 +17,52 @@ from docketlens.schemas import (
 )
 
 
+#: A key with more than this share of a source's rows is spread over ``SPREAD`` parts.
+HOT_SHARE = 0.01
+SPREAD = 64
+
+
+def _hot_keys(sources: list[DataFrame], keys: list[str]) -> list[list[int]]:
+    """For each source, the hashes of keys that are hot and have most of their rows in it.
+
+    One pass over the key columns fills a sketch of fixed size per source; it
+    holds every key above the share, of which there are at most a hundred.
+    """
+    key = F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]), F.xxhash64(*keys))
+    counted = [df.agg(F.lit(i).alias("source"), F.count(F.lit(1)).alias("n"),
+                      F.call_function("approx_top_k", key, F.lit(round(1 / HOT_SHARE)), F.lit(10_000)).alias("top")) for i, df in enumerate(sources)]
+    most: dict[int, tuple[int, int]] = {}
+    for row in reduce(DataFrame.unionByName, counted).collect():
+        for item, count in row["top"] or []:
+            if item is not None and count > max(HOT_SHARE * row["n"], SPREAD):
+                most[item] = max(most.get(item, (0, 0)), (count, row["source"]))
+    return [[k for k, (_, source) in most.items() if source == i] for i in range(len(sources))]
+
+
+def _spread(df: DataFrame, keys: list[str], own: list[int], others: list[int]) -> DataFrame:
+    """Add ``_lot``: a hot key's rows are dealt over the parts in its own source and repeated for each part in the others."""
+    key, parts = F.xxhash64(*keys), F.array([F.lit(i) for i in range(SPREAD)])
+    dealt = df.withColumn("_dealt", F.when(key.isin(own), F.monotonically_increasing_id() % SPREAD).otherwise(0).cast("int"))
+    return dealt.withColumn("_lot", F.explode(F.when(key.isin(others), parts).otherwise(F.array("_dealt")))).drop("_dealt")
+
+
 def link_records(initiation: DataFrame, disposition: DataFrame, sentencing: DataFrame,
                  keys: list[str] = CHARGE_KEY) -> DataFrame:
     """Inner-join the three sources on the key, each non-key column from its owning source.
 
     Every combination of matching rows is kept, so repeated keys multiply,
     and a null key part never matches.  Each source is projected to its owned
-    columns, which prunes the Parquet scans.  The joins carry no hints, so
-    adaptive execution may split a key that holds many rows; set
-    ``spark.sql.adaptive.forceOptimizeSkewedJoin`` for that, since the second
-    join reuses the partitioning of the first.
+    columns, which prunes the Parquet scans.  A key that holds a large share of
+    a source's rows is spread over many tasks.
     """
-    init = initiation.select(*keys, *INITIATION_OWNED)
-    disp = disposition.select(*keys, *DISPOSITION_OWNED)
-    sent = sentencing.select(*keys, *SENTENCING_OWNED)
-    return (init.join(disp, keys, "inner")
-            .join(sent, keys, "inner")
-            .select(*LINKED_COLUMNS))
+    sources = [initiation.select(*keys, *INITIATION_OWNED), disposition.select(*keys, *DISPOSITION_OWNED),
+               sentencing.select(*keys, *SENTENCING_OWNED)]
+    hot = _hot_keys(sources, keys)
+    if any(hot):
+        every = [k for own in hot for k in own]
+        sources = [_spread(df, keys, own, [k for k in every if k not in own]) for df, own in zip(sources, hot)]
+        keys = [*keys, "_lot"]
+    return reduce(lambda a, b: a.join(b, keys, "inner"), sources).select(*LINKED_COLUMNS)
 
 
 def common_keys(sources: list[DataFrame], keys: list[str] = CHARGE_KEY) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.scoring import comparison_pct, risk_band, score_from_text
 from docketlens.plans.context import DEFAULT_CUTOFF, CourtRun
+from docketlens.plans.ingest import land_portal_pages
 from docketlens.plans.messages import scored_rows, serve_stream, stream_cases_to_serving
 from docketlens.plans.training import _batch_view
 from docketlens.schemas import SERVING_COLUMNS
-from docketlens.sources import portal, serving
+from docketlens.sources import serving
 from docketlens.sources.tables import lasting_dir, materialize, new_work_dir, read_table
 from docketlens.streaming.case_stream import CaseStreamJob
 
@@ -40,8 +41,7 @@ def _refresh_from(run: CourtRun, data_dir: str, cutoff: str) -> DataFrame:
 def refresh_from_portal_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The whole refresh: add the records of newly fetched pages to the sources, then link, clean, fit, score and serve."""
     folder = new_work_dir(spark, "portal-refresh")
-    landed = portal.ingest_pages(read_table(spark, data_dir, "portal_pages"), f"{folder}/landed")
-    for dataset, records in landed.items():
+    for dataset, records in land_portal_pages(spark, data_dir).items():
         known = read_table(spark, data_dir, dataset)
         materialize(known.unionByName(records.select(known.columns)), f"{folder}/{dataset}.parquet")
     return _refresh_from(CourtRun(spark, folder, named_for=data_dir), data_dir, cutoff)

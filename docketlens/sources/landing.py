@@ -13,10 +13,6 @@ def land_json(df: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FI
     df.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).json(folder)
 
 
-def read_landed(df_schema: T.StructType, folder: str, spark, array_files: bool = False) -> DataFrame:
-    """Read landed JSON records with a declared schema.
-
-    Files hold one record or array a line; with ``array_files`` each holds a
-    single array, on one line or spread over several.
-    """
-    return spark.read.schema(df_schema).option("multiLine", array_files).json(folder)
+def read_landed(df_schema: T.StructType, folder: str, spark) -> DataFrame:
+    """Read landed JSON records, one a line, with a declared schema."""
+    return spark.read.schema(df_schema).json(folder)

@@ -11,11 +11,8 @@ rows and retried; a page still failing after the retries fails the job.
 
 Usage::
 
-    spark.dataSource.register(PortalPagesSource)
-    pages = (spark.read.format("portal_pages")
-             .option("url", "https://host/resource/abcd.json?$order=:id&$limit={limit}&$offset={offset}")
-             .option("token", app_token).option("dataset", "sentencing").option("fetch_run", 7)
-             .option("page_size", 100000).option("partitions", 64).load())
+    pages = fetch_pages(spark, folder, token=app_token, dataset="sentencing", fetch_run=7, page_size=100000, partitions=64,
+                        url="https://host/resource/abcd.json?$order=:id&$limit={limit}&$offset={offset}")
 
 The URL must name a sort order so that pages do not overlap.
 """
@@ -29,6 +26,7 @@ import time
 import urllib.error
 import urllib.request
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = ("page_id bigint, fetch_run bigint, dataset string, page_offset bigint, page_limit int, "
@@ -104,6 +102,17 @@ class PortalPagesSource(DataSource):
         return PortalPagesReader(self.options)
 
 
+def fetch_pages(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """Fetch all pages of a dataset once into a table in a new folder, and read them from there.
+
+    Jobs read pages several times; from the table they neither fetch a page
+    again nor see other pages than before.
+    """
+    spark.dataSource.register(PortalPagesSource)
+    spark.read.format("portal_pages").options(**options).load().write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _ship_with_source() -> None:
     """Send this module's code with the source, so Python workers need no installed package."""
     import sys

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.schemas import DATASET_FIELDS, SOURCE_DATASETS, dataset_schema
@@ -78,8 +78,23 @@ def quarantined_pages(pages: DataFrame, used: DataFrame) -> DataFrame:
     return errors.unionByName(corrupt)
 
 
+def land_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write each page's body as a JSON array file of its own, in a folder named for the page, and read the files.
+
+    An array may stand on one line or spread over several.
+    """
+    pages.select(*PAGE, "body").write.partitionBy("dataset", "fetch_run", "page_offset").option("maxRecordsPerFile", 1).text(folder)
+    return read_array_files(pages.sparkSession, folder)
+
+
+def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that ``land_pages`` wrote."""
+    schema = "value string, dataset string, fetch_run bigint, page_offset bigint"
+    return spark.read.schema(schema).text(folder, wholetext=True).withColumnRenamed("value", "body")
+
+
 def ingest_pages(pages: DataFrame, landing_dir: str) -> dict[str, DataFrame]:
-    """Land each dataset's records from its pages, replacing older landed files.
+    """Land the good pages as JSON array files in a new folder, and each dataset's records as a table beside them.
 
     Returns the landed table of each dataset (declared fields plus page
     position columns) read back from the landing folder.  Quarantined pages
@@ -90,7 +105,7 @@ def ingest_pages(pages: DataFrame, landing_dir: str) -> dict[str, DataFrame]:
     measured = with_array_length(pages)
     used = latest_good_pages(measured).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        readable = pages_to_read(used)
+        readable = land_pages(pages_to_read(used).filter("n_elements > 0"), f"{landing_dir}/_pages")
         quarantined_pages(measured, used).write.mode("overwrite").parquet(f"{landing_dir}/_quarantine")
         landed = {}
         for dataset in SOURCE_DATASETS:

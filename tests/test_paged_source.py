@@ -29,3 +29,30 @@ def test_pages_are_read_by_offset_until_empty(spark, scratch_dir):
     landed = ingest_pages(pages, os.path.join(scratch_dir, "landed"))
     keys = sorted(r.case_id for r in ingested_keys(landed).collect())
     assert keys == sorted(r["case_id"] for r in records)
+
+
+def test_a_page_that_fails_once_keeps_its_records(spark, scratch_dir, monkeypatch):
+    from docketlens.sources import paged, portal
+
+    # Made-up pages: the first answer for the second page is an error, and one array spreads over several lines.
+    os.makedirs(f"{scratch_dir}/pages")
+    for offset, body in {0: '[{"case_id":"1"},{"case_id":"2"}]', 2: '[\n{"case_id":"3"}\n,{"case_id":"4"}]', 4: "[]"}.items():
+        with open(f"{scratch_dir}/pages/{offset}.json", "w") as f:
+            f.write(body)
+    real = paged._fetch
+
+    def failing_once(url, token, timeout):
+        marker = f"{scratch_dir}/failed"
+        if url.endswith("/2.json") and not os.path.exists(marker):
+            open(marker, "w").close()
+            return 503, "{}"
+        return real(url, token, timeout)
+
+    monkeypatch.setattr(paged, "_fetch", failing_once)
+    pages = paged.fetch_pages(spark, f"{scratch_dir}/fetched", url=f"file://{scratch_dir}/pages/{{offset}}.json", page_size=2,
+                              partitions=1, dataset="initiation")
+    landed = portal.ingest_pages(pages, f"{scratch_dir}/landed")
+    got = landed["initiation"].select("page_offset", "position", "case_id").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, "1"), (0, 1, "2"), (2, 0, "3"), (2, 1, "4")]
+    assert sorted(r.http_status for r in pages.collect()) == [200, 200, 200, 503]
+    assert [r.page_offset for r in portal.read_array_files(spark, f"{scratch_dir}/landed/_pages").orderBy("page_offset").collect()] == [0, 2]
