@@ -81,7 +81,7 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
                 .select("doc_id", F.explode(F.array_compact(F.array(*held))).alias("trigram")))
     # ``wanted`` has a row for each trigram of the rules, a few dozen.
     met = (postings.join(F.broadcast(wanted), "trigram").groupBy("doc_id", "kind", "clause", "needed").count()
-           .where("count = needed"))
+           .where("count >= needed"))  # more where documents share an id; what they hold is verified anyway
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
