@@ -94,13 +94,20 @@ def decoded(messages, value: str = "value"):
     limits = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false",
               "allowNonNumericNumbers": "false"}
     plain = F.coalesce(F.regexp_like(text, F.lit(PLAIN_OBJECT)), F.lit(False))
-    # The value must be the only element before the empty object, so nothing can follow it.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{fields}>>", limits)
-    return messages.withColumns({"_plain": plain}).withColumn("_other", decode_values(F.when(~F.col("_plain"), text))).withColumn(
-        "_msg", F.when(F.col("_plain"), _status_and_fields(F.from_json(text, f"struct<{fields}>")))
-        .when(text.isNull(), F.struct(F.lit(UNPARSABLE).alias("status"), *[F.lit(None).cast("string").alias(f) for f in MESSAGE_FIELDS]))
-        .when(F.col("_other.status") == _TOO_DEEP, _status_and_fields(F.when(F.size(pair) == 2, pair[0])))
-        .otherwise(F.col("_other"))).drop("_plain", "_other")
+    deep = F.when(F.col("_other.status") == _TOO_DEEP, F.concat(F.lit("["), text, F.lit(",{}]")))
+    # Each reading is a column of its own, so a value is read once and not for every field.
+    read = (messages.withColumn("_plain", plain)
+            .withColumns({"_read": F.from_json(F.when(F.col("_plain"), text), f"struct<{fields}>"),
+                          "_other": decode_values(F.when(~F.col("_plain"), text))})
+            .withColumn("_pair", F.from_json(deep, f"array<struct<{fields}>>", limits)))
+    nothing = [F.lit(None).cast("string").alias(f) for f in MESSAGE_FIELDS]
+    # A deep value must be the only element before the empty object, so nothing can follow it.
+    return (read.withColumn("_deep", F.when(F.size("_pair") == 2, F.col("_pair")[0]))
+            .withColumn("_msg", F.when(F.col("_plain"), _status_and_fields(F.col("_read")))
+                        .when(text.isNull(), F.struct(F.lit(UNPARSABLE).alias("status"), *nothing))
+                        .when(F.col("_other.status") == _TOO_DEEP, _status_and_fields(F.col("_deep")))
+                        .otherwise(F.col("_other")))
+            .drop("_plain", "_read", "_other", "_pair", "_deep"))
 
 
 def encode_value(cols: dict[str, Column] | None = None) -> Column:
