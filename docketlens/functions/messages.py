@@ -2,11 +2,10 @@
 
 A message value must be strict JSON (RFC 8259): no single quotes, no NaN or
 Infinity, no bad escapes, no raw control characters and nothing after the
-top-level value.  Spark's own JSON readers tolerate some of these.  A value
-that is a plain object of strings, as almost all are, is recognised by a pattern
-and read by Spark; only the others go to a small Arrow-batched Python helper
-around the standard ``json`` module.  Values nested too deeply for it are
-decided by Spark's reader, which follows any depth.
+top-level value.  Spark's own JSON readers tolerate some of these, so the
+check runs as a small Arrow-batched Python helper around the standard ``json``
+module.  Values nested too deeply for it are decided by Spark's reader, which
+follows any depth.
 """
 
 from __future__ import annotations
@@ -26,10 +25,6 @@ UNPARSABLE = "unparsable"
 NO_CASE_ID = "no_case_id"
 _TOO_DEEP = "too_deep"
 
-_TEXT = r'"[^"\\\x00-\x1F]*+(?:\\["\\/bfnrt][^"\\\x00-\x1F]*+)*+"'
-_MEMBER = rf"\s*+{_TEXT}\s*+:\s*+{_TEXT}\s*+".replace(r"\s", r"[ \t\n\r]")
-#: An object whose members are all strings, without escaped code points.
-PLAIN_OBJECT = rf"\A[ \t\n\r]*+\{{{_MEMBER}(?:,{_MEMBER})*+\}}[ \t\n\r]*+\z"
 
 DECODED_TYPE = T.StructType(
     [T.StructField("status", T.StringType())]
@@ -73,11 +68,9 @@ def decode_value(text: str | None) -> tuple:
 
 @F.pandas_udf(DECODED_TYPE)
 def decode_values(values: pd.Series) -> pd.DataFrame:
-    """Decode a batch of message values into status and the eleven fields; nothing for null."""
+    """Decode a batch of message values into status and the eleven fields."""
     sys.set_int_max_str_digits(0)  # a valid number may have any number of digits
-    given = values.dropna()
-    rows = pd.DataFrame([decode_value(v) for v in given], columns=["status", *MESSAGE_FIELDS], index=given.index, dtype=object)
-    return rows.reindex(values.index)
+    return pd.DataFrame([decode_value(v) for v in values], columns=["status", *MESSAGE_FIELDS])
 
 
 def _status_and_fields(message: Column) -> Column:
@@ -93,21 +86,12 @@ def decoded(messages, value: str = "value"):
     fields = ", ".join(f"{f}: string" for f in MESSAGE_FIELDS)
     limits = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "allowSingleQuotes": "false",
               "allowNonNumericNumbers": "false"}
-    plain = F.coalesce(F.regexp_like(text, F.lit(PLAIN_OBJECT)), F.lit(False))
-    deep = F.when(F.col("_other.status") == _TOO_DEEP, F.concat(F.lit("["), text, F.lit(",{}]")))
-    # Each reading is a column of its own, so a value is read once and not for every field.
-    read = (messages.withColumn("_plain", plain)
-            .withColumns({"_read": F.from_json(F.when(F.col("_plain"), text), f"struct<{fields}>"),
-                          "_other": decode_values(F.when(~F.col("_plain"), text))})
-            .withColumn("_pair", F.from_json(deep, f"array<struct<{fields}>>", limits)))
-    nothing = [F.lit(None).cast("string").alias(f) for f in MESSAGE_FIELDS]
+    deep = F.when(F.col("_read.status") == _TOO_DEEP, F.concat(F.lit("["), text, F.lit(",{}]")))
     # A deep value must be the only element before the empty object, so nothing can follow it.
-    return (read.withColumn("_deep", F.when(F.size("_pair") == 2, F.col("_pair")[0]))
-            .withColumn("_msg", F.when(F.col("_plain"), _status_and_fields(F.col("_read")))
-                        .when(text.isNull(), F.struct(F.lit(UNPARSABLE).alias("status"), *nothing))
-                        .when(F.col("_other.status") == _TOO_DEEP, _status_and_fields(F.col("_deep")))
-                        .otherwise(F.col("_other")))
-            .drop("_plain", "_read", "_other", "_pair", "_deep"))
+    read = messages.withColumn("_read", decode_values(text)).withColumn("_pair", F.from_json(deep, f"array<struct<{fields}>>", limits))
+    whole = F.when(F.size("_pair") == 2, F.col("_pair")[0])
+    return read.withColumn("_msg", F.when(F.col("_read.status") == _TOO_DEEP, _status_and_fields(whole)).otherwise(
+        F.col("_read"))).drop("_read", "_pair")
 
 
 def encode_value(cols: dict[str, Column] | None = None) -> Column:
