@@ -3,10 +3,10 @@
 Two unit vectors with a cosine of at least ``c`` lie within a squared distance
 of ``2 - 2c``.  After a rotation the dimensions are cut into blocks; in at
 least one block a pair then lies within the block's share of that distance.
-So every block is searched on its own: vectors are dealt to ranges of the
-block's first coordinate that are as wide as the allowed distance, neighbouring
-ranges meet, and what comes close enough in the block is verified by its
-cosine.
+Vectors are dealt to ranges of the first coordinate that are as wide as the
+allowed distance, so that each pair of the same or neighbouring ranges meets
+once.  There every block is searched within its own share, and what comes close
+enough in any of them is verified by its cosine.
 """
 
 from __future__ import annotations
@@ -50,18 +50,17 @@ def _unit(raw: list[bytes]) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    """(id, label, vector as bytes) of the vectors that can have links."""
+def _packed(vectors: DataFrame) -> DataFrame:
+    """(id, label, vector as bytes) of all vectors; null in place of those that cannot have links."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             ids, labels, raw = [], [], []
             for i, label, vector in zip(*(c.to_pylist() for c in batch.columns)):
-                if label is None or not vector or None in vector:
-                    continue
-                values = np.array(vector, np.float64) + 0.0  # no negative zeros, so that equal vectors are equal bytes
-                if np.isfinite(values).all() and values.any():
-                    ids.append(i), labels.append(label), raw.append(values.tobytes())
+                usable = i is not None and label is not None and vector and None not in vector
+                values = np.array(vector if usable else [], np.float64) + 0.0  # no negative zeros: equal vectors, equal bytes
+                usable = np.isfinite(values).all() and values.any()
+                ids.append(i), labels.append(label), raw.append(values.tobytes() if usable else None)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(labels, pa.string()),
                                               pa.array(raw, pa.binary())], ["vec_id", "label", "vector"])
 
@@ -69,29 +68,24 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _ranges(distinct: DataFrame, min_cosine: float) -> DataFrame:
-    """One row for each vector and block, with the range that the vector lies in."""
+    """The vectors with the range that each lies in."""
+    width = np.sqrt(2 - 2 * min_cosine + _SLACK)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            raw = batch.column("vector").to_pylist()
-            found = [[] for _ in raw]
-            for size in {len(r) for r in raw}:
-                at = [i for i, r in enumerate(raw) if len(r) == size]
-                turned = _rotated(_unit([raw[i] for i in at])) * _STEP
-                firsts = [np.floor(turned[:, b.start] / np.sqrt(budget)).astype(int)
-                          for b, budget in zip(_blocks(size // 8), _budgets(size // 8, min_cosine))]
-                for i, cells in zip(at, zip(*firsts)):
-                    found[i] = [int(c) for c in cells]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "cells"])
-
-    with_cells = distinct.mapInArrow(batches, "label string, vector binary, vec_id long, copies long, size int, cells array<int>")
-    return with_cells.select("*", F.posexplode("cells").alias("block", "cell")).drop("cells")
+            raw, sizes = batch.column("vector").to_pylist(), batch.column("size").to_numpy()
+            cells = np.zeros(len(raw), np.int32)
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                cells[at] = np.floor(_rotated(_unit([raw[i] for i in at]))[:, 0] * _STEP / width)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], [*batch.schema.names, "cell"])
+
+    return distinct.mapInArrow(batches, "label string, vector binary, vec_id long, copies long, size int, cell int")
 
 
 def _tiles(ranges: DataFrame) -> DataFrame:
     """Deal vectors to tiles such that all pairs of the same or neighbouring ranges meet in exactly one tile."""
-    place = ["label", "size", "block"]
+    place = ["label", "size"]
     counts = (ranges.groupBy(*place, "cell").count()
               .withColumn("chunks", F.ceil(F.col("count") / CHUNK).cast("int")).drop("count").checkpoint())
     after = counts.select(*place, (F.col("cell") - 1).alias("cell"), F.col("chunks").alias("after"))
@@ -119,7 +113,7 @@ def _tiles(ranges: DataFrame) -> DataFrame:
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector with links in a tile: their number, copies included, and the smallest id joined to it there."""
     ids, copies = (tile.column(c).to_numpy() for c in ("vec_id", "copies"))
-    side, block = tile.column("side").to_numpy(), tile.column("block")[0].as_py()
+    side = tile.column("side").to_numpy()
     within = tile.column("next")[0].as_py() == 0 and tile.column("one")[0].as_py() == tile.column("two")[0].as_py()
     unit = _unit(tile.column("vector").to_pylist())
     turned, blocks, budgets = _rotated(unit), _blocks(unit.shape[1]), _budgets(unit.shape[1], min_cosine)
@@ -133,11 +127,11 @@ def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     linked = np.zeros((len(left), len(right)), bool)
     for at in range(0, len(left), 256):
         i = left[at:at + 256]
-        found = near(i, block)
+        found = near(i, 0)
+        for k in range(1, len(blocks)):
+            found |= near(i, k)
         if found.any():
             found &= unit[i] @ unit[right].T >= min_cosine
-        for k in range(block if found.any() else 0):  # a pair belongs to the first block that brings it together
-            found &= ~near(i, k)
         linked[at:at + 256] = found
     if within:
         np.fill_diagonal(linked, False)
@@ -165,16 +159,18 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     Vectors are linked when their labels are equal and their cosine is at least
     ``min_cosine``.  ``component_id`` is the smallest id reachable over links;
     that vector is ``kept``.  Vectors that are null or zero, hold nulls or
-    non-finite numbers, or have no label link with nothing, and so do vectors
-    of different lengths.  Equal vectors are compared once.
+    non-finite numbers, or have no label or id link with nothing, and so do
+    vectors of different lengths.  Equal vectors are compared once.  Every row
+    has its own in the result; rows that repeat an id belong to one group.
     """
     named = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"),
                            F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = _usable(named).checkpoint()
+    packed = _packed(named).checkpoint()
+    usable = packed.where("vector is not null")
     distinct = (usable.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                 .withColumn("size", F.octet_length("vector")).checkpoint())
     tiles = _tiles(_ranges(distinct, min_cosine))
-    found = (tiles.groupBy("label", "size", "block", "cell", "next", "one", "two")
+    found = (tiles.groupBy("label", "size", "cell", "next", "one", "two")
              .applyInArrow(lambda tile: _tile_links(tile, min_cosine), "vec_id long, links long, joined long").checkpoint())
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
     smallest = groups.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -183,8 +179,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
                  .join(groups.join(smallest, "component").withColumnRenamed("node", "vec_id"), "vec_id", "left")
                  .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                          F.coalesce("component_id", "vec_id").alias("component_id")).checkpoint())
-    answers = usable.join(described, ["label", "vector"]).select("vec_id", "n_links", "component_id")
-    return named.select("vec_id").join(answers, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    alone = packed.where("vector is null").select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                                  F.col("vec_id").alias("component_id"))
+    return (usable.join(described, ["label", "vector"]).select("vec_id", "n_links", "component_id").union(alone)
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
