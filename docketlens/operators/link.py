@@ -71,6 +71,15 @@ def common_keys(sources: list[DataFrame], keys: list[str] = CHARGE_KEY) -> DataF
     return reduce(lambda a, b: a.intersect(b), projected)
 
 
+def key_counts(sources: dict[str, DataFrame], keys: list[str] = CHARGE_KEY) -> DataFrame:
+    """One row: ``<source>_rows`` of every source and ``common_keys``, the distinct keys found in all, in one grouping."""
+    tagged = [df.select(*keys, *[F.lit(int(n == name)).alias(f"{n}_rows") for n in sources]) for name, df in sources.items()]
+    per_key = reduce(DataFrame.union, tagged).groupBy(*keys).agg(*[F.sum(f"{n}_rows").alias(f"{n}_rows") for n in sources])
+    everywhere = reduce(lambda a, b: a & b, [F.col(f"{n}_rows") > 0 for n in sources])
+    return per_key.agg(*[F.coalesce(F.sum(f"{n}_rows"), F.lit(0)).alias(f"{n}_rows") for n in sources],
+                       F.count_if(everywhere).alias("common_keys"))
+
+
 def unlinked_keys(sources: dict[str, DataFrame], keys: list[str] = CHARGE_KEY) -> DataFrame:
     """Key tuples held by some but not all sources, with the sources holding and lacking them.
 

@@ -261,23 +261,15 @@ def stage_counts(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOF
 
 
 def stage_count_table(run: CourtRun, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Counts of each stage of a run; stages already written are counted from their files."""
+    """Counts of each stage of a run, in three scans: of the sources' keys, of the linked rows and of the clean cases."""
     spark = run.spark
     parsed = cleaning.with_parsed_numbers(run.linked)
-    kept = parsed.filter("_kept")
-    cases = kept.select("case_id").distinct()
     sides = run.clean.groupBy(run.side(cutoff).alias("side")).count()
-    counts = {
-        "initiation_rows": run.initiation.count(),
-        "disposition_rows": run.disposition.count(),
-        "sentencing_rows": run.sentencing.count(),
-        "common_keys": link.common_keys(list(run.sources.values())).count(),
-        "linked_rows": run.linked.count(),
-        "unit_rows": kept.count(),
-        "cases": cases.count(),
-        "clean_rows": run.clean.count(),
-    }
+    linked = parsed.agg(F.count("*").alias("linked_rows"), F.count_if("_kept").alias("unit_rows"),
+                        F.count_distinct(F.when(F.col("_kept"), F.col("case_id"))).alias("cases"))
     side_counts = {r["side"]: r["count"] for r in sides.collect()}
+    counts = link.key_counts(run.sources).first().asDict() | linked.first().asDict()
+    counts["clean_rows"] = sum(side_counts.values())
     counts["capped_out"] = counts["cases"] - counts["clean_rows"]
     for s in ("batch", "speed", "undated"):
         counts[f"{s}_rows"] = side_counts.get(s, 0)
