@@ -56,9 +56,14 @@ def publish_case_messages(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     return materialize(out, f"{new_work_dir(spark, 'published')}/case_topic")
 
 
+def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table as a stream; the pattern matches a table of one file and a folder of files alike."""
+    return message_files_stream(spark, f"{data_dir.rstrip('/')}/{{case_messages.parquet}}")
+
+
 def run_stream(spark: SparkSession, data_dir: str, job: CaseStreamJob) -> CaseStreamJob:
     """Let a job consume the message topic to its present end."""
-    run_to_end(job, message_files_stream(spark, data_dir, file_glob="case_messages.parquet"))
+    run_to_end(job, topic_stream(spark, data_dir))
     return job
 
 
