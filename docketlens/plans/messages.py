@@ -183,6 +183,5 @@ def stream_batch_score_agreement(spark: SparkSession, data_dir: str) -> DataFram
 def stream_batch_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first decoded messages of each micro-batch while the stream job runs."""
     root = new_work_dir(spark, "preview")
-    stream = message_files_stream(spark, data_dir, file_glob="case_messages.parquet")
-    preview_batches(stream, f"{root}/preview", f"{root}/_checkpoint", n)
+    preview_batches(topic_stream(spark, data_dir), f"{root}/preview", f"{root}/_checkpoint", n)
     return spark.read.parquet(f"{root}/preview")

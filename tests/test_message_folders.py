@@ -28,3 +28,10 @@ def test_hand_over_reads_all_files(spark, folders, cases):
     served = {r["case_id"]: r["source"] for r in serving.hand_over_streamed_cases(spark, folders).collect()}
     assert cases and cases <= set(served)
     assert "stream" in served.values()
+
+
+def test_preview_shows_messages_of_all_files(spark, folders):
+    rows = messages.stream_batch_preview(spark, folders).collect()
+    first = messages.decode_case_messages(spark, folders).orderBy("kafka_partition", "kafka_offset").limit(10).collect()
+    assert len(first) == 10
+    assert [r["case_id"] for r in sorted(rows, key=lambda r: r["row_in_batch"])] == [r["case_id"] for r in first]
