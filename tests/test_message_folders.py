@@ -35,3 +35,7 @@ def test_preview_shows_messages_of_all_files(spark, folders):
     first = messages.decode_case_messages(spark, folders).orderBy("kafka_partition", "kafka_offset").limit(10).collect()
     assert len(first) == 10
     assert [r["case_id"] for r in sorted(rows, key=lambda r: r["row_in_batch"])] == [r["case_id"] for r in first]
+
+
+def test_risk_bands_cover_all_files(spark, folders, cases):
+    assert {r["case_id"] for r in messages.stream_latest_risk_band(spark, folders).collect()} == cases
