@@ -88,7 +88,7 @@ def stream_cases_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over the consumed stream: messages, valid, rejects by reason, cases, re-sends."""
-    log = log_messages(message_files_stream(spark, data_dir, file_glob="case_messages.parquet"), new_work_dir(spark, "message-log"))
+    log = log_messages(topic_stream(spark, data_dir), new_work_dir(spark, "message-log"))
     totals = log.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("status") == "valid", 1)).alias("valid"),

@@ -39,3 +39,9 @@ def test_preview_shows_messages_of_all_files(spark, folders):
 
 def test_risk_bands_cover_all_files(spark, folders, cases):
     assert {r["case_id"] for r in messages.stream_latest_risk_band(spark, folders).collect()} == cases
+
+
+def test_counts_cover_all_files(spark, folders, cases):
+    row = messages.stream_message_counts(spark, folders).first()
+    assert row["messages"] == read_table(spark, folders, "case_messages").count()
+    assert row["distinct_cases"] == len(cases)
