@@ -45,3 +45,7 @@ def test_counts_cover_all_files(spark, folders, cases):
     row = messages.stream_message_counts(spark, folders).first()
     assert row["messages"] == read_table(spark, folders, "case_messages").count()
     assert row["distinct_cases"] == len(cases)
+
+
+def test_scores_cover_all_files(spark, folders, cases):
+    assert {r["case_id"] for r in messages.stream_score_cases(spark, folders).collect()} == cases
