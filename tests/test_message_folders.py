@@ -49,3 +49,7 @@ def test_counts_cover_all_files(spark, folders, cases):
 
 def test_scores_cover_all_files(spark, folders, cases):
     assert {r["case_id"] for r in messages.stream_score_cases(spark, folders).collect()} == cases
+
+
+def test_outlook_covers_all_files(spark, folders, cases):
+    assert {r["case_id"] for r in messages.stream_sentence_outlook(spark, folders).collect()} == cases
