@@ -120,3 +120,14 @@ def test_landed_records_read_back_whole(spark, data_root, folder):
     back = landing.read_landed(src.schema, folder_out, spark)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
     assert len(back.inputFiles()) == -(-src.count() // 1000)
+
+
+def test_landed_records_take_little_room(spark, scratch_dir):
+    from docketlens.sources import landing
+
+    # Made-up records with a long value that all of them share.
+    rows = spark.range(2000).selectExpr("cast(id as string) as case_id", "repeat('COURT ', 50) as court_name")
+    landing.land_json(rows, f"{scratch_dir}/landed")
+    files = spark.read.format("binaryFile").load(f"{scratch_dir}/landed")
+    assert files.selectExpr("sum(length)").first()[0] < 2000 * 300 / 5
+    assert landing.read_landed(rows.schema, f"{scratch_dir}/landed", spark).exceptAll(rows).count() == 0
