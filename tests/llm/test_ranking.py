@@ -13,10 +13,10 @@ def test_ranker_learns_from_every_labelled_document(spark, scratch_dir, monkeypa
     seen = []
     fit = ranking.fit_ranker
     monkeypatch.setattr(ranking, "fit_ranker", lambda measured: seen.append(measured.count()) or fit(measured))
-    found = {r["doc_id"]: r["score"] for r in queries.quality_scores(spark, scratch_dir).collect()}
+    found = {r["doc_id"]: r["predicted"] for r in queries.quality_scores(spark, scratch_dir).collect()}
     learned = rows.where("crc32(cast(doc_id as string)) % 5 <> 0").count()
     assert seen == [learned] and learned > 300
-    assert len(found) == 400 and min(found[i] for i in found if i % 4) > max(found[i] for i in found if i % 4 == 0)
+    assert found == {i: int(i % 4 > 0) for i in range(400)}
 
 
 def test_numbers_have_no_gaps(spark):
