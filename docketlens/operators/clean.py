@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from docketlens.functions.parse import (
     parse_float, parse_int, term_years, truncate_toward_zero, unit_kept,
 )
+from docketlens.operators.link import hot_keys
 from docketlens.schemas import CHARGE_KEY, ENCODED_COLUMNS, LINKED_COLUMNS, PEER_GROUP
 
 UNKNOWN = "unknown"
@@ -100,18 +101,26 @@ def one_row_per_case(kept: DataFrame, carry: list[str] = (), keys: list[str] = (
 
     The chosen row has the smallest participant id, then charge version id,
     then the remaining linked columns in order (ascending, nulls first, text by
-    code point).  The choice is a ``min`` over a struct, computed as a grouped
-    aggregate: partial aggregation reduces each partition to one row per case
-    before the shuffle, so a case with very many charges is never sorted or
-    held whole in one task, and the result does not depend on row order.
+    code point).  The choice is a ``min`` over a struct, so the result does not
+    depend on row order.  Rows are shuffled by case before they are sorted and
+    grouped: the charges of a case are far apart, and grouping them first would
+    sort every row in large scan tasks, and spill, to combine next to none.  Only
+    cases that hold a large share of all rows are reduced before the shuffle, so
+    that none of them is sorted or held whole in one task.
     Other ``keys`` choose per defendant, say; columns in ``prefer`` decide before
     all others, the smallest value first.
     """
     order = [c for c in _choice_order() if c not in keys]
     chosen = F.min(F.struct(*prefer, *order, *carry)).alias("_chosen")
-    return (kept.groupBy(*keys)
-            .agg(chosen, F.count(F.lit(1)).alias("n_rows"))
-            .select(*keys, "_chosen.*", "n_rows"))
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(chosen, F.count(F.lit(1)).alias("n_rows")).select(*keys, "_chosen.*", "n_rows")
+
+    hot = hot_keys([kept], keys)[0]
+    if not hot:
+        return choose(kept.repartition(*keys))
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return choose(kept.filter(~is_hot).repartition(*keys)).unionByName(choose(kept.filter(is_hot)))
 
 
 def peer_thresholds(clean: DataFrame, p: float = 0.75, exact: bool = True,

@@ -22,7 +22,7 @@ HOT_SHARE = 0.01
 SPREAD = 64
 
 
-def _hot_keys(sources: list[DataFrame], keys: list[str]) -> list[list[int]]:
+def hot_keys(sources: list[DataFrame], keys: list[str]) -> list[list[int]]:
     """For each source, the hashes of keys that are hot and have most of their rows in it.
 
     One pass over the key columns fills a sketch of fixed size per source; it
@@ -57,7 +57,7 @@ def link_records(initiation: DataFrame, disposition: DataFrame, sentencing: Data
     """
     sources = [initiation.select(*keys, *INITIATION_OWNED), disposition.select(*keys, *DISPOSITION_OWNED),
                sentencing.select(*keys, *SENTENCING_OWNED)]
-    hot = _hot_keys(sources, keys)
+    hot = hot_keys(sources, keys)
     if any(hot):
         every = [k for own in hot for k in own]
         sources = [_spread(df, keys, own, [k for k in every if k not in own]) for df, own in zip(sources, hot)]

@@ -43,6 +43,15 @@ def test_representative_charge_ignores_order_and_partitioning(spark):
     assert tuple(got[1:-1]) == tuple(expected[1:]) and got[-1] == len(hot)
 
 
+def test_charges_are_shuffled_before_they_are_sorted(spark):
+    # Made-up charges, two for each case.
+    rows = [(f"c{i // 2}", *r[1:]) for i, r in enumerate(_charges(200, 6))]
+    chosen = one_row_per_case(spark.createDataFrame(rows, _schema()))
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange"):]
+    assert {r["n_rows"] for r in chosen.collect()} == {2} and chosen.count() == 100
+
+
 def test_latest_message_ignores_order_and_partitioning(spark):
     rng = random.Random(5)
     t0 = dt.datetime(2024, 7, 1)
