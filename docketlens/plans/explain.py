@@ -77,9 +77,9 @@ def score_each_defendant(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = CourtRun.shared(spark, data_dir)
     standing = run.linked.filter(F.coalesce("current_sentence", F.lit(True)))
-    defendants = run.save(
-        cleaning.clean_cases(standing, medians=run.medians, keys=["case_id", "case_participant_id"], longest_first=True).clean,
-        "clean_defendants")
+    chosen = materialize(cleaning.chosen_charges(standing, ["case_id", "case_participant_id"], longest_first=True),
+                         run.output_dir("defendant_charges"))
+    defendants = run.save(cleaning.clean_cases(standing, run.medians, chosen=chosen).clean, "clean_defendants")
     bundle, _ = train_bundle(defendants, run.category_index, run.medians)
     run.save_models(bundle, "defendant_models")
     return score_cases(bundle, defendants).select(

@@ -84,6 +84,13 @@ def test_stream_and_batch_agree_without_empty_categories(spark, data_root, folde
             assert r.agree, r
 
 
+def test_agreement_reads_the_charges_that_cleaning_chose(spark, small_dir):
+    run = CourtRun.shared(spark, small_dir)
+    read = set(messages.stream_batch_score_agreement(spark, small_dir).inputFiles())
+    assert read & set(run.chosen.inputFiles())
+    assert not read & set(run.linked.inputFiles())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unseen_category_report_matches_python(spark, data_root, folder):
     import json
