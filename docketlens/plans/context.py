@@ -80,8 +80,8 @@ class CourtRun:
             del cls._shared[key]
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 exact: bool = True, report: bool = False, named_for: str | None = None):
-        """Stages are saved under the lasting names of ``named_for``, by default the data folder.
+                 exact: bool = True, report: bool = False, added: dict[str, DataFrame] | None = None):
+        """``added`` holds further records by source table; they count as rows of it and are read where they lie.
 
         ``report`` logs row counts of the sources and written stages and stores the
         one-hot encoding and fill medians beside the clean table, as the full cleaning
@@ -90,7 +90,7 @@ class CourtRun:
         self.data_dir = data_dir
         self._work_dir = work_dir
         self.exact = exact
-        self.named_for = named_for or data_dir
+        self.added = added or {}
         self.report = report
         self.state: tuple = ()
 
@@ -104,14 +104,15 @@ class CourtRun:
 
     def save(self, df: DataFrame, name: str, label: str | None = None) -> DataFrame:
         """Replace the lasting table ``name``, which ``saved_table`` opens in any session."""
-        return versions.save_table(df, lasting_dir(self.spark, self.named_for, name), label)
+        return versions.save_table(df, lasting_dir(self.spark, self.data_dir, name), label)
 
     def save_models(self, bundle: RiskBundle, name: str = MODELS) -> str:
         """Replace the lasting models ``name``, which ``saved_models`` opens in any session; returns their folder."""
-        return versions.save(self.spark, lasting_dir(self.spark, self.named_for, name), bundle.save)
+        return versions.save(self.spark, lasting_dir(self.spark, self.data_dir, name), bundle.save)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        known = read_table(self.spark, self.data_dir, name)
+        return known.unionByName(self.added[name].select(known.columns)) if name in self.added else known
 
     @cached_property
     def initiation(self) -> DataFrame:

@@ -12,7 +12,7 @@ from docketlens.plans.messages import scored_rows, serve_stream, stream_cases_to
 from docketlens.plans.training import _batch_view
 from docketlens.schemas import SERVING_COLUMNS
 from docketlens.sources import serving
-from docketlens.sources.tables import lasting_dir, materialize, new_work_dir, read_table
+from docketlens.sources.tables import lasting_dir, materialize, read_table
 from docketlens.streaming.case_stream import CaseStreamJob
 
 VALUE_CELLS = [c for c in SERVING_COLUMNS if c != "case_id"]
@@ -40,11 +40,7 @@ def _refresh_from(run: CourtRun, data_dir: str, cutoff: str) -> DataFrame:
 
 def refresh_from_portal_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The whole refresh: add the records of newly fetched pages to the sources, then link, clean, fit, score and serve."""
-    folder = new_work_dir(spark, "portal-refresh")
-    for dataset, records in land_portal_pages(spark, data_dir).items():
-        known = read_table(spark, data_dir, dataset)
-        materialize(known.unionByName(records.select(known.columns)), f"{folder}/{dataset}.parquet")
-    return _refresh_from(CourtRun(spark, folder, named_for=data_dir), data_dir, cutoff)
+    return _refresh_from(CourtRun(spark, data_dir, added=land_portal_pages(spark, data_dir)), data_dir, cutoff)
 
 
 def _lookups(requests: DataFrame, served: DataFrame, carry: list[str] = ()) -> DataFrame:

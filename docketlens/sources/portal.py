@@ -45,6 +45,15 @@ def latest_good_pages(pages: DataFrame) -> DataFrame:
     return pages.join(chosen, "page_id", "left_semi")
 
 
+def used_pages(pages: DataFrame) -> DataFrame:
+    """The latest good pages with their array length.
+
+    Bodies compress well, so a single scan task may hold very many of them;
+    they are spread over all tasks before they are parsed.
+    """
+    return with_array_length(latest_good_pages(pages).repartition(*PAGE))
+
+
 def pages_to_read(used: DataFrame) -> DataFrame:
     """Used pages with a valid array before the first empty array of their run."""
     stops = (used.filter(F.col("n_elements") == 0)
@@ -102,11 +111,10 @@ def ingest_pages(pages: DataFrame, landing_dir: str) -> dict[str, DataFrame]:
     for the per-dataset writes, so the page bodies are shuffled once.
     """
     spark = pages.sparkSession
-    measured = with_array_length(pages)
-    used = latest_good_pages(measured).persist(StorageLevel.MEMORY_AND_DISK)
+    used = used_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         readable = land_pages(pages_to_read(used).filter("n_elements > 0"), f"{landing_dir}/_pages")
-        quarantined_pages(measured, used).write.mode("overwrite").parquet(f"{landing_dir}/_quarantine")
+        quarantined_pages(pages, used).write.mode("overwrite").parquet(f"{landing_dir}/_quarantine")
         landed = {}
         for dataset in SOURCE_DATASETS:
             parse_records(readable, dataset).write.mode("overwrite").parquet(f"{landing_dir}/{dataset}")
@@ -145,7 +153,7 @@ def fetch_audit(pages: DataFrame) -> DataFrame:
 def field_audit(pages: DataFrame) -> DataFrame:
     """Per dataset, how many read records carry each member name, and whether it is declared."""
     spark = pages.sparkSession
-    readable = pages_to_read(latest_good_pages(with_array_length(pages)))
+    readable = pages_to_read(used_pages(pages))
     records = readable.select("dataset", F.explode(F.from_json("body", "array<string>")).alias("rec"))
     fields = (records.select("dataset", F.explode(F.array_distinct(F.json_object_keys("rec"))).alias("field"))
               .groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("n_records")))
